@@ -1,0 +1,52 @@
+"""Streaming job: bank lines arrive over time and are matched as they come."""
+
+from __future__ import annotations
+
+import dataclasses
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgermatch.jobs.common import GROUP_RUN, read_table
+from ledgermatch.plans import payment_rules as pr
+from ledgermatch.sources.ledger_store import open_store, scratch_folder
+from ledgermatch.streaming.statement_stream import match_arrivals
+
+# Arrival files cover this many days of loading time each.
+ARRIVAL_WINDOW_DAYS = 91
+
+
+def continuous_statement_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay bank lines in loading order as a file stream and match each arrival batch.
+
+    The bank lines are staged as one file group per 91 days of ``loaded_at`` so the
+    stream sees them arrive in order; every batch runs the seven rules against
+    open payments and all open lines so far, appending to a ledger store whose
+    base is ``match_ledger``.  Returns the legs the stream appended.
+    """
+    bank = read_table(spark, data_dir, "bank_lines")
+    folder = scratch_folder(spark, "statement-stream")
+    staged = f"{folder}/incoming"
+    window = F.floor(F.unix_seconds("loaded_at") / F.lit(ARRIVAL_WINDOW_DAYS * 86400)).cast("bigint")
+    staged_rows = bank.withColumn("_arrival", window)
+    windows = [r["_arrival"] for r in staged_rows.select("_arrival").distinct().orderBy("_arrival").collect()]
+    for w in windows:
+        # One write per window, in loading order, so file times follow arrival order.
+        staged_rows.where(F.col("_arrival") == w).drop("_arrival").write.mode("append").parquet(f"{staged}/w={w:08d}")
+    stream = (
+        spark.readStream.schema(bank.schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .parquet(staged)
+    )
+    store = open_store(spark, [f"{data_dir.rstrip('/')}/match_ledger.parquet"], f"{folder}/ledger")
+    ctx = dataclasses.replace(GROUP_RUN, job_reference=f"stream-{GROUP_RUN.job_reference}")
+    match_arrivals(
+        spark, stream, read_table(spark, data_dir, "payments"), pr.WATERFALL, store, f"{folder}/arrived",
+        f"{folder}/progress", ctx, pr.BANK_VIEW, pr.PAYMENTS_VIEW,
+    )
+    appended = store.read().where(F.col("recon_job_reference").startswith(ctx.job_reference))
+    return appended.select(
+        "original_row_id", "target_row_id", F.col("recon_reference").cast("bigint"), "reconciliation_rule_id",
+        "recon_job_reference",
+    )
