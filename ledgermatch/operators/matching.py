@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.grams import literal_grams, text_grams
 from ledgermatch.functions.predicates import Term, apply_formula, compile_term, or_branches
 from ledgermatch.operators.numbering import number_rows
 from ledgermatch.operators.prepare import (
@@ -35,6 +36,7 @@ from ledgermatch.rules import (
     SOURCE,
     TARGET,
     Rule,
+    operator_key,
 )
 
 
@@ -87,6 +89,44 @@ def prepare_side(rule: Rule, df: DataFrame, side: str, id_col: str = "row_id") -
     return SidePlan(side, layout, rows, keys, many, cand)
 
 
+LIKE_KINDS = ("contains", "begins", "ends")
+
+
+def _is_like(term: Term) -> bool:
+    return term.kind == "residual" and term.compare.tolerance is None and operator_key(term.compare.op) in LIKE_KINDS
+
+
+def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: list[tuple[str, str]]) -> DataFrame:
+    """Join for a branch whose only non-equality key is a LIKE: exact q-gram blocking.
+
+    Each target keeps its rarest literal q-gram (frequencies counted over the
+    source candidates per equality key, a partial aggregation), and joins only
+    the source rows holding that gram under the same equality keys.  The full
+    predicate is still tested on every surviving pair.  Targets without a
+    literal run of q characters fall back to the plain keyed join.
+    """
+    s_keys = [a for a, _ in eq_pairs]
+    t_keys = [b for _, b in eq_pairs]
+    s_text = F.col(like.source_operand).cast("string")
+    t_text = F.col(like.target_operand).cast("string")
+    s_grams = s.select("*", F.explode(text_grams(s_text)).alias("_s_gram"))
+    freq = s_grams.groupBy(*s_keys, "_s_gram").agg(F.count(F.lit(1)).alias("_f"))
+    t_grams = t.select("t_id", *t_keys, F.explode(literal_grams(t_text)).alias("_t_gram"))
+    on = [t_grams[b] == freq[a] for a, b in eq_pairs] + [t_grams["_t_gram"] == freq["_s_gram"]]
+    chosen = (
+        t_grams.join(freq, on, "left")
+        .groupBy("t_id")
+        .agg(F.min_by("_t_gram", F.coalesce(F.col("_f"), F.lit(0))).alias("_t_gram"))
+    )
+    blocked_targets = t.join(chosen, "t_id")
+    rest = t.join(chosen.select("t_id"), "t_id", "left_anti")
+    wanted = blocked_targets.select(*[F.col(b).alias(a) for a, b in eq_pairs], F.col("_t_gram").alias("_s_gram")).distinct()
+    sources = s_grams.join(wanted, s_keys + ["_s_gram"], "left_semi")
+    blocked = sources.join(blocked_targets, cond & (F.col("_s_gram") == F.col("_t_gram")), "inner")
+    plain = s.join(rest, cond, "inner")
+    return blocked.drop("_s_gram", "_t_gram").unionByName(plain)
+
+
 def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlier: list[Column]) -> DataFrame:
     """Join candidates for one AND branch; exclude pairs an earlier branch already matched."""
     cond: Column | None = None
@@ -96,10 +136,13 @@ def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlie
         cond = c if cond is None else cond & c
 
     keyed = False
+    banded = False
+    eq_pairs: list[tuple[str, str]] = []
     s, t = source, target
     for term in terms:
         if term.kind == "eq":
             add(F.col(term.source_operand) == F.col(term.target_operand))
+            eq_pairs.append((term.source_operand, term.target_operand))
             keyed = True
         elif term.kind == "band":
             free_bucket, anchor_buckets = term.bucket_columns()
@@ -112,14 +155,18 @@ def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlie
                 s = s.withColumn(s_name, anchor_buckets)
             add(F.col(s_name) == F.col(t_name))
             add(term.predicate)
-            keyed = True
+            keyed = banded = True
         else:
             add(term.predicate)
     for prior in earlier:
         add(~F.coalesce(prior, F.lit(False)))
-    if not keyed:
-        warnings.warn("rule branch has no equality or band: its candidates join as all pairs", stacklevel=3)
-    joined = s.join(t, on=cond if cond is not None else F.lit(True), how="inner")
+    likes = [term for term in terms if _is_like(term)]
+    if likes and not banded:
+        joined = _gram_join(s, t, cond, likes[0], eq_pairs)
+    else:
+        if not keyed:
+            warnings.warn("rule branch has no equality or band: its candidates join as all pairs", stacklevel=3)
+        joined = s.join(t, on=cond if cond is not None else F.lit(True), how="inner")
     drop = [c for c in joined.columns if c.startswith(("s_bk", "t_bk"))]
     return joined.drop(*drop)
 
