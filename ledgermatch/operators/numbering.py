@@ -50,26 +50,34 @@ def number_rows(
 ) -> tuple[DataFrame, int]:
     """Number rows ``start + 1, start + 2, ...`` by ``order`` (a total order).
 
+    Range partitions are in key order and each is sorted, so once materialised a
+    row's number is its partition's offset plus its position in the partition.
     Returns the materialised, numbered frame and the number of rows.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    return index_rows(materialize(ranged), start, out)
+
+
+def index_rows(materialized: DataFrame, start: int = 0, out: str = "id") -> tuple[DataFrame, int]:
+    """Unique consecutive numbers ``start + 1 ...`` for an already materialised frame, in no particular order.
+
+    The frame must come straight from a checkpoint or a written table, so its
+    partitions are stable; only one count per partition reaches the driver.
+    """
     mask = (1 << POSITION_BITS) - 1
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+    tagged = materialized.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(mask))
     )
-    tagged = materialize(tagged)
     counts = {
         r["_part"]: r["n"]
         for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     total = sum(counts.values())
     if total == 0:
-        numbered = tagged.withColumn(out, F.lit(None).cast("bigint"))
-        return numbered.drop("_part", "_pos"), 0
-    width = max(counts) + 1
+        return materialized.withColumn(out, F.lit(None).cast("bigint")), 0
     offsets, running = [], int(start)
-    for part in range(width):
+    for part in range(max(counts) + 1):
         offsets.append(running)
         running += counts.get(part, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)

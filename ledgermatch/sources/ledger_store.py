@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.ledger import APPROVAL_COLUMNS, CORE_COLUMNS
-from ledgermatch.operators.numbering import number_rows, require_checkpoint_dir
+from ledgermatch.functions.normalize import reference_number
+from ledgermatch.operators.numbering import index_rows, require_checkpoint_dir
 
 # Stored ledger layout: a storage id, then the written columns with the reference as text.
 STORED_COLUMNS = [("id", "bigint")] + [
@@ -61,7 +62,6 @@ class LedgerStore:
     spark: SparkSession
     root: str
     base: tuple[str, ...] = ()
-    _visible: DataFrame | None = field(default=None, init=False, repr=False)
 
     @property
     def batches(self) -> str:
@@ -98,23 +98,27 @@ class LedgerStore:
         log = self.commit_log().where(F.col("job_reference") == job_reference)
         return {int(r["rule_id"]) for r in log.select("rule_id").distinct().collect()}
 
-    def max_id(self) -> int:
-        value = self.read().agg(F.max("id")).first()[0]
-        return int(value) if value is not None else 0
-
-    def write_batch(self, rows: DataFrame, job_reference: str, rule_id: int, commit: bool = True) -> str | None:
-        """Write one rule's legs as a new batch, numbering storage ids after the current maximum.
-
-        Nothing is written when ``rows`` is empty.  With ``commit=False`` the data
-        is written but not made visible (what an interrupted run leaves behind).
+    def maxima(self) -> tuple[int, int]:
+        """(highest numeric reference, highest storage id) in one scan; 0 for an empty ledger."""
+        row = self.read().agg(
+            F.coalesce(F.max(reference_number(F.col("recon_reference"))), F.lit(0)).alias("ref"),
+            F.coalesce(F.max("id"), F.lit(0)).alias("id"),
+        ).first()
+        return int(row["ref"]), int(row["id"])
+
+    def write_batch(
+        self, rows: DataFrame, job_reference: str, rule_id: int, first_id: int, commit: bool = True
+    ) -> tuple[str | None, int]:
+        """Write one rule's legs as a new batch with storage ids after ``first_id``.
+
+        ``rows`` must be a projection of materialised legs, so their partitions
+        are stable while ids are assigned.  Nothing is written when ``rows`` is
+        empty.  With ``commit=False`` the data is written but not made visible
+        (what an interrupted run leaves behind).  Returns the batch and row count.
         """
-        stored = to_stored(rows).drop("id")
-        order = [F.col("recon_reference").cast("bigint"), F.col("target_row_id").isNotNull(),
-                 F.coalesce("original_row_id", "target_row_id")]
-        keyed = stored.withColumn("_o1", order[0]).withColumn("_o2", order[1]).withColumn("_o3", order[2])
-        numbered, count = number_rows(keyed, ["_o1", "_o2", "_o3"], self.max_id(), out="id")
+        numbered, count = index_rows(to_stored(rows).drop("id"), first_id, out="id")
         if count == 0:
-            return None
+            return None, 0
         batch = f"job={job_reference}-rule={rule_id}-{uuid.uuid4().hex[:12]}"
         numbered.select(*[n for n, _ in STORED_COLUMNS]).write.mode("errorifexists").parquet(
             f"{self.batches}/{batch}"
@@ -124,7 +128,7 @@ class LedgerStore:
                 [(batch, job_reference, int(rule_id), int(count))], COMMIT_SCHEMA
             )
             record.coalesce(1).write.mode("append").parquet(self.commits)
-        return batch
+        return batch, count
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         paths = [f"{self.batches}/{b}" for b in batches if b]
