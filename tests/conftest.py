@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -82,6 +83,14 @@ def duck(sf001):
     return duck_for(sf001)
 
 
+def _text(v) -> str:
+    if v is None:
+        return "<NULL>"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return str(v)
+
+
 def canon(rows) -> list[tuple]:
-    """Rows as sorted tuples of text, NULL shown as a marker, for order-free comparison."""
-    return sorted(tuple("<NULL>" if v is None else str(v) for v in r) for r in rows)
+    """Rows as sorted tuples of text (UTC for timestamps, a marker for NULL), for order-free comparison."""
+    return sorted(tuple(_text(v) for v in r) for r in rows)
