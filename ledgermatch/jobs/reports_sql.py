@@ -211,8 +211,9 @@ FROM rule_groups GROUP BY id
 ORDERED_GROUP_RULES = f"""
 SELECT rule_group_id, rule_id, priority,
        CAST(row_number() OVER (PARTITION BY rule_group_id ORDER BY priority, rule_id) AS INTEGER) AS position
-FROM group_members WHERE coalesce(enabled_flag, false)
-  AND rule_id IN (SELECT id FROM match_rules WHERE {_EFFECTIVE})
+FROM (SELECT rule_group_id, rule_id, min(priority) AS priority FROM group_members
+      WHERE coalesce(enabled_flag, false) AND rule_id IN (SELECT id FROM match_rules WHERE {_EFFECTIVE})
+      GROUP BY rule_group_id, rule_id)
 """
 
 RULE_VIEW_NAMES = f"""
@@ -251,3 +252,70 @@ SELECT id AS column_id, column_name, {_TYPE} AS data_type,
        CASE {_TYPE} WHEN 'DATE' THEN 'yyyy-MM-dd' WHEN 'DECIMAL' THEN '' END AS format
 FROM view_columns WHERE lower(trim(ref_dv_type)) = 'data view'
 """
+
+PAYMENTS_VIEW_ROWS = "SELECT * FROM payments"
+
+REPEATED_ROW_IDS = """
+SELECT 'payments' AS table_name, row_id, count(*) AS copies,
+       count(DISTINCT (row_id, payer_name, currency_code, amount, value_date, memo, batch_no, loaded_at)) = 1 AS identical
+FROM payments GROUP BY row_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'bank_lines', row_id, count(*),
+       count(DISTINCT (row_id, counterparty, ccy, amt, booking_date, narrative, end_to_end_ref, fx_rate, loaded_at)) = 1
+FROM bank_lines GROUP BY row_id HAVING count(*) >= 2
+"""
+
+_OPEN_NORMALISED = NORMALISED_VIEWS.replace("FROM payments)", f"FROM ({OPEN_PAYMENTS}))").replace(
+    "FROM bank_lines)", f"FROM ({OPEN_BANK_LINES}))"
+)
+
+OPEN_PAIR_PREVIEW = f"""
+WITH {_OPEN_NORMALISED},
+s1 AS (SELECT provider, currency, amount, min(row_id) AS id FROM s
+       WHERE provider IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL
+       GROUP BY ALL HAVING count(*) = 1),
+t1 AS (SELECT provider, currency, amount, min(row_id) AS id FROM t
+       WHERE provider IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL
+       GROUP BY ALL HAVING count(*) = 1)
+SELECT s1.id AS source_row_id, t1.id AS target_row_id, s1.provider AS s_provider, s1.currency AS s_currency,
+       s1.amount AS s_amount, t1.provider AS t_provider, t1.currency AS t_currency, t1.amount AS t_amount
+FROM s1 JOIN t1 ON s1.provider = t1.provider AND s1.currency = t1.currency AND s1.amount = t1.amount
+"""
+
+_KEY4_PRESENT = "provider IS NOT NULL AND currency IS NOT NULL AND txn_date IS NOT NULL AND amount IS NOT NULL"
+
+NUMBERED_EXACT_PAIRS = f"""
+WITH {NORMALISED_VIEWS},
+s1 AS (SELECT provider, currency, txn_date, amount, min(row_id) AS id FROM s WHERE {_KEY4_PRESENT}
+       GROUP BY ALL HAVING count(*) = 1),
+t1 AS (SELECT provider, currency, txn_date, amount, min(row_id) AS id FROM t WHERE {_KEY4_PRESENT}
+       GROUP BY ALL HAVING count(*) = 1)
+SELECT s1.id AS source_row_id, t1.id AS target_row_id,
+       CAST(row_number() OVER (ORDER BY s1.id, t1.id) + ({LEDGER_MAX_REFERENCE}) AS BIGINT) AS recon_reference
+FROM s1 JOIN t1 USING (provider, currency, txn_date, amount)
+"""
+
+EXACT_RULE_STAGES = f"""
+WITH {NORMALISED_VIEWS},
+so AS (SELECT * FROM s WHERE row_id NOT IN
+       (SELECT original_row_id FROM match_ledger WHERE original_view_id = 301 AND original_row_id IS NOT NULL)),
+tt AS (SELECT * FROM t WHERE row_id NOT IN
+       (SELECT target_row_id FROM match_ledger WHERE target_view_id = 302 AND target_row_id IS NOT NULL)),
+s1 AS (SELECT provider, currency, txn_date, amount, min(row_id) AS id FROM so WHERE {_KEY4_PRESENT}
+       GROUP BY ALL HAVING count(*) = 1),
+t1 AS (SELECT provider, currency, txn_date, amount, min(row_id) AS id FROM tt WHERE {_KEY4_PRESENT}
+       GROUP BY ALL HAVING count(*) = 1),
+m AS (SELECT s1.id AS sid, t1.id AS tid FROM s1 JOIN t1 USING (provider, currency, txn_date, amount))
+SELECT 'source' AS side, 'read' AS stage, count(*) AS row_count FROM s
+UNION ALL SELECT 'source', 'excluded', (SELECT count(*) FROM s) - (SELECT count(*) FROM so)
+UNION ALL SELECT 'source', 'open', count(*) FROM so
+UNION ALL SELECT 'source', 'filtered', count(*) FROM so
+UNION ALL SELECT 'source', 'candidates', count(*) FROM s1
+UNION ALL SELECT 'source', 'matched', count(DISTINCT sid) FROM m
+UNION ALL SELECT 'target', 'read', count(*) FROM t
+UNION ALL SELECT 'target', 'excluded', (SELECT count(*) FROM t) - (SELECT count(*) FROM tt)
+UNION ALL SELECT 'target', 'open', count(*) FROM tt
+UNION ALL SELECT 'target', 'filtered', count(*) FROM tt
+UNION ALL SELECT 'target', 'candidates', count(*) FROM t1
+UNION ALL SELECT 'target', 'matched', count(DISTINCT tid) FROM m
+"""

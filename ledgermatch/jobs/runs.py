@@ -7,6 +7,8 @@ store's base.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ledgermatch.plans import payment_rules as pr
 from ledgermatch.plans.catalog import CATALOG_TABLES, Catalog
 from ledgermatch.plans.group_run import (
     GroupRun,
+    RunRefused,
     run_rule_group as run_group,
     run_rules_into_store,
     runnable_groups,
@@ -145,7 +148,12 @@ def run_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = []
     for group_id, tenant in runnable_groups(cat, AS_OF):
         ctx = RunContext(group_id, GROUP_RUN.user_id, f"{GROUP_RUN.job_reference}-g{group_id}", GROUP_RUN.run_time, tenant)
-        run = run_group(spark, cat, group_id, AS_OF, lambda name: read_table(spark, data_dir, name), store, ctx)
+        try:
+            run = run_group(spark, cat, group_id, AS_OF, lambda name: read_table(spark, data_dir, name), store, ctx)
+        except RunRefused as exc:
+            # One group's broken configuration does not stop the other groups.
+            warnings.warn(f"group {group_id} skipped: {exc}", stacklevel=2)
+            continue
         outputs.append(_group_output(run))
     if not outputs:
         return approval_columns(ledger_legs(spark.createDataFrame([], LEG_SCHEMA), pr.EXACT, GROUP_RUN))
