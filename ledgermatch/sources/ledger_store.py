@@ -107,16 +107,33 @@ class LedgerStore:
         return int(row["ref"]), int(row["id"])
 
     def write_batch(
-        self, rows: DataFrame, job_reference: str, rule_id: int, first_id: int, commit: bool = True
+        self,
+        rows: DataFrame,
+        job_reference: str,
+        rule_id: int,
+        first_id: int,
+        commit: bool = True,
+        pairs_after: int | None = None,
+        pairs: int = 0,
     ) -> tuple[str | None, int]:
         """Write one rule's legs as a new batch with storage ids after ``first_id``.
 
         ``rows`` must be a projection of materialised legs, so their partitions
-        are stable while ids are assigned.  Nothing is written when ``rows`` is
-        empty.  With ``commit=False`` the data is written but not made visible
-        (what an interrupted run leaves behind).  Returns the batch and row count.
+        are stable while ids are assigned.  When every match has exactly one
+        source and one target leg, pass ``pairs_after`` (the reference before the
+        first match) and ``pairs`` (the number of matches): ids then follow from
+        references without counting.  Nothing is written when ``rows`` is empty.
+        With ``commit=False`` the data is written but not made visible (what an
+        interrupted run leaves behind).  Returns the batch and row count.
         """
-        numbered, count = index_rows(to_stored(rows).drop("id"), first_id, out="id")
+        stored = to_stored(rows).drop("id")
+        if pairs_after is not None:
+            leg = F.when(F.col("original_row_id").isNotNull(), F.lit(1)).otherwise(F.lit(2))
+            offset = (F.col("recon_reference").cast("bigint") - F.lit(pairs_after) - F.lit(1)) * F.lit(2)
+            numbered = stored.withColumn("id", (F.lit(first_id) + offset + leg).cast("bigint"))
+            count = 2 * pairs
+        else:
+            numbered, count = index_rows(stored, first_id, out="id")
         if count == 0:
             return None, 0
         batch = f"job={job_reference}-rule={rule_id}-{uuid.uuid4().hex[:12]}"
