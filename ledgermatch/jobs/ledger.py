@@ -154,3 +154,11 @@ def audit_match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(s.layout.name(sf)).alias(f"s_{n}") for n, (sf, _) in names.items()],
         *[F.col(t.layout.name(tf)).alias(f"t_{n}") for n, (_, tf) in names.items()],
     )
+
+
+def audit_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule of tenant 11: matches, legs per side and matched amounts per side."""
+    views = payment_views(spark, data_dir)
+    return audit.rule_yield(
+        _ledger(spark, data_dir), views[pr.PAYMENTS_VIEW], views[pr.BANK_VIEW], 11, pr.PAYMENTS_VIEW, pr.BANK_VIEW
+    )

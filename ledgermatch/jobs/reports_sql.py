@@ -319,3 +319,36 @@ UNION ALL SELECT 'target', 'filtered', count(*) FROM tt
 UNION ALL SELECT 'target', 'candidates', count(*) FROM t1
 UNION ALL SELECT 'target', 'matched', count(DISTINCT tid) FROM m
 """
+
+RULE_YIELD = f"""
+WITH pay AS (SELECT DISTINCT row_id, {_AMOUNT_TEXT} AS amount FROM payments),
+bank AS (SELECT DISTINCT row_id, CAST(amt AS DECIMAL(38,5)) AS amount FROM bank_lines),
+l AS (SELECT * FROM match_ledger WHERE tenant_id = 11),
+m AS (SELECT reconciliation_rule_id, count(DISTINCT recon_reference) AS matches FROM l
+      WHERE original_view_id = 301 OR target_view_id = 302 GROUP BY 1),
+s AS (SELECT reconciliation_rule_id, count(*) AS legs, sum(pay.amount) AS amount FROM
+        (SELECT DISTINCT reconciliation_rule_id, recon_reference, original_row_id FROM l
+         WHERE original_view_id = 301 AND original_row_id IS NOT NULL) x
+        LEFT JOIN pay ON pay.row_id = x.original_row_id GROUP BY 1),
+t AS (SELECT reconciliation_rule_id, count(*) AS legs, sum(bank.amount) AS amount FROM
+        (SELECT DISTINCT reconciliation_rule_id, recon_reference, target_row_id FROM l
+         WHERE target_view_id = 302 AND target_row_id IS NOT NULL) x
+        LEFT JOIN bank ON bank.row_id = x.target_row_id GROUP BY 1)
+SELECT m.reconciliation_rule_id, m.matches, coalesce(s.legs, 0) AS source_legs, coalesce(t.legs, 0) AS target_legs,
+       CAST(s.amount AS DECIMAL(38,5)) AS source_amount, CAST(t.amount AS DECIMAL(38,5)) AS target_amount
+FROM m LEFT JOIN s USING (reconciliation_rule_id) LEFT JOIN t USING (reconciliation_rule_id)
+"""
+
+_AGE = """CASE WHEN d IS NULL THEN 'undated' WHEN DATE '2026-12-31' - d < 0 THEN 'future'
+     WHEN DATE '2026-12-31' - d <= 7 THEN '0-7' WHEN DATE '2026-12-31' - d <= 30 THEN '8-30'
+     WHEN DATE '2026-12-31' - d <= 90 THEN '31-90' ELSE 'over 90' END"""
+
+OPEN_ITEMS_BY_AGE = f"""
+WITH p AS (SELECT TRY_CAST(NULLIF(regexp_extract(value_date, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})', 1), '') AS DATE) AS d,
+                  {_AMOUNT_TEXT} AS a FROM ({OPEN_PAYMENTS})),
+b AS (SELECT CAST(timezone('UTC', booking_date) AS DATE) AS d, CAST(amt AS DECIMAL(38,5)) AS a FROM ({OPEN_BANK_LINES}))
+SELECT CAST(301 AS BIGINT) AS view_id, {_AGE} AS age_band, count(*) AS open_rows,
+       CAST(sum(a) AS DECIMAL(38,5)) AS open_amount FROM p GROUP BY 2
+UNION ALL
+SELECT CAST(302 AS BIGINT), {_AGE}, count(*), CAST(sum(a) AS DECIMAL(38,5)) FROM b GROUP BY 2
+"""

@@ -175,3 +175,59 @@ def reference_differences(
         "target_total",
         (F.col("source_total") - F.col("target_total")).cast("decimal(38,5)").alias("difference"),
     )
+
+
+def rule_yield(
+    ledger: DataFrame,
+    source_view: DataFrame,
+    target_view: DataFrame,
+    tenant_id: int,
+    source_view_id: int,
+    target_view_id: int,
+    source_amount: str = "amount",
+    target_amount: str = "amt",
+) -> DataFrame:
+    """Per rule of a tenant: matches, distinct legs per side and the matched amounts per side.
+
+    A leg counts once per (reference, row id) however often it is stored.
+    """
+    legs = ledger.where(F.col("tenant_id") == tenant_id)
+    src = (
+        legs.where(F.col("original_view_id") == source_view_id)
+        .where(F.col("original_row_id").isNotNull())
+        .select("reconciliation_rule_id", F.col("recon_reference").cast("string").alias("ref"),
+                F.col("original_row_id").alias("row_id"))
+        .distinct()
+        .join(_amounts(source_view, source_amount), "row_id", "left")
+        .groupBy("reconciliation_rule_id")
+        .agg(F.count(F.lit(1)).alias("source_legs"), F.sum("amount").cast("decimal(38,5)").alias("source_amount"))
+    )
+    tgt = (
+        legs.where(F.col("target_view_id") == target_view_id)
+        .where(F.col("target_row_id").isNotNull())
+        .select("reconciliation_rule_id", F.col("recon_reference").cast("string").alias("ref"),
+                F.col("target_row_id").alias("row_id"))
+        .distinct()
+        .join(_amounts(target_view, target_amount), "row_id", "left")
+        .groupBy("reconciliation_rule_id")
+        .agg(F.count(F.lit(1)).alias("target_legs"), F.sum("amount").cast("decimal(38,5)").alias("target_amount"))
+    )
+    matches = (
+        legs.where(
+            (F.col("original_view_id") == source_view_id) | (F.col("target_view_id") == target_view_id)
+        )
+        .groupBy("reconciliation_rule_id")
+        .agg(F.count_distinct(F.col("recon_reference").cast("string")).alias("matches"))
+    )
+    return (
+        matches.join(src, "reconciliation_rule_id", "left")
+        .join(tgt, "reconciliation_rule_id", "left")
+        .select(
+            F.col("reconciliation_rule_id").cast("bigint"),
+            "matches",
+            F.coalesce("source_legs", F.lit(0)).cast("bigint").alias("source_legs"),
+            F.coalesce("target_legs", F.lit(0)).cast("bigint").alias("target_legs"),
+            "source_amount",
+            "target_amount",
+        )
+    )
