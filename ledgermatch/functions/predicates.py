@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermatch.rules import SOURCE, TARGET, Compare, RuleError, operator_key
+from ledgermatch.rules import SOURCE, Compare, RuleError, operator_key
 
 
 def apply_formula(formula: str | None, operand: str) -> Column:

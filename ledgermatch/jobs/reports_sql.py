@@ -352,3 +352,11 @@ SELECT CAST(301 AS BIGINT) AS view_id, {_AGE} AS age_band, count(*) AS open_rows
 UNION ALL
 SELECT CAST(302 AS BIGINT), {_AGE}, count(*), CAST(sum(a) AS DECIMAL(38,5)) FROM b GROUP BY 2
 """
+
+LEDGER_WITHOUT_TRIAL_USER = (
+    "SELECT * FROM match_ledger WHERE NOT coalesce(reconciliation_user_id LIKE 'trial-%', false)"
+)
+
+LEDGER_WITHOUT_JOB = (
+    "SELECT * FROM match_ledger WHERE NOT coalesce(recon_job_reference = 'job-20260930-03', false)"
+)
