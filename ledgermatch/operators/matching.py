@@ -14,6 +14,7 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +62,24 @@ class RuleMatches:
     count: int  # number of matches
     source: SidePlan
     target: SidePlan
+    rule: Rule
 
 
 def _operand_name(side: str, index: int) -> str:
     return f"{'s' if side == SOURCE else 't'}_op{index}"
 
 
-def prepare_side(rule: Rule, df: DataFrame, side: str, id_col: str = "row_id") -> SidePlan:
-    """Normalise and filter one side, then form its ONE or MANY candidates with operands."""
+def prepare_side(
+    rule: Rule, df: DataFrame, side: str, id_col: str = "row_id", keep_rows: bool = False
+) -> SidePlan:
+    """Normalise and filter one side, then form its ONE or MANY candidates with operands.
+
+    ``keep_rows`` persists the filtered rows (memory, spilling to disk) so that
+    monitoring counts taken after the rule runs reuse them.
+    """
     rows, layout = normalized_side(df, rule, side, id_col)
+    if keep_rows:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [layout.name(f) for f in key_fields(rule, side)]
     many = rule.many_side(side)
     if many:
@@ -236,11 +246,12 @@ def match_pairs(
     target_df: DataFrame,
     source_id: str = "row_id",
     target_id: str = "row_id",
+    keep_rows: bool = False,
 ) -> tuple[DataFrame, SidePlan, SidePlan]:
     """Candidate pairs of a rule without numbering: ``s_id``, ``t_id`` plus keys and totals."""
     rule.validate()
-    source = prepare_side(rule, source_df, SOURCE, source_id)
-    target = prepare_side(rule, target_df, TARGET, target_id)
+    source = prepare_side(rule, source_df, SOURCE, source_id, keep_rows)
+    target = prepare_side(rule, target_df, TARGET, target_id, keep_rows)
     return candidate_pairs(rule, source, target), source, target
 
 
@@ -251,9 +262,10 @@ def match_rule(
     start: int = 0,
     source_id: str = "row_id",
     target_id: str = "row_id",
+    keep_rows: bool = False,
 ) -> RuleMatches:
     """Run one rule over open source and target rows; references continue after ``start``."""
-    pairs, source, target = match_pairs(rule, source_df, target_df, source_id, target_id)
+    pairs, source, target = match_pairs(rule, source_df, target_df, source_id, target_id, keep_rows)
     keep = ["s_id", "t_id"]
     if source.many:
         keep += source.keys + ["s_total"]
@@ -262,4 +274,4 @@ def match_rule(
     pairs = pairs.select(*dict.fromkeys(keep))
     numbered, count = number_rows(pairs, numbering_order(rule), start)
     legs = expand_legs(source, target, numbered)
-    return RuleMatches(numbered, legs, count, source, target)
+    return RuleMatches(numbered, legs, count, source, target, rule)
