@@ -78,3 +78,26 @@ def test_reset_restarts_numbering(spark, sf0001):
     run_rules_into_store(spark, [pr.EXACT], payment_views(spark, sf0001), store, GROUP_RUN, record_stages=False)
     refs = [r[0] for r in store.read().select(F.col("recon_reference").cast("bigint")).distinct().collect()]
     assert min(refs) == 1 and max(refs) == len(refs)
+
+
+def test_stage_counts_after_run_equal_independent_counts(spark, sf0001):
+    from ledgermatch.operators.stages import stage_counts
+    from ledgermatch.plans.catalog import load_rules
+    from ledgermatch.plans.waterfall import OpenRows, run_rule
+
+    cat = load_catalog(spark, sf0001)
+    views = payment_views(spark, sf0001)
+    store = open_store(spark, [_ledger_path(sf0001)])
+    rules = load_rules(cat, 7001, AS_OF)
+    run = run_rules_into_store(spark, rules, views, store, GROUP_RUN)
+    state = OpenRows()
+    state.add_ledger(spark.read.parquet(_ledger_path(sf0001)), [(301, 302)])
+    expected, reference = [], 0
+    for rule in rules:
+        counts = stage_counts(rule, views[301], views[302], state)
+        expected += [(r["side"], r["stage"], r["row_count"], rule.rule_id) for r in counts.collect()]
+        legs, result = run_rule(rule, views, state, reference)
+        reference += result.count
+        if result.count:
+            state.add_legs(legs, rule)
+    assert sorted(tuple(r) for r in run.stages.collect()) == sorted(expected)
