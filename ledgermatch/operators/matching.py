@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.grams import literal_grams, text_grams
 from ledgermatch.functions.predicates import Term, apply_formula, compile_term, or_branches
-from ledgermatch.operators.numbering import number_rows
+from ledgermatch.operators.numbering import materialize, number_rows
 from ledgermatch.operators.prepare import (
     ROW_ID,
     SideLayout,
@@ -192,11 +192,16 @@ def candidate_pairs(rule: Rule, source: SidePlan, target: SidePlan) -> DataFrame
         warnings.warn(
             f"rule {rule.rule_id}: brackets are ignored; AND binds tighter than OR", stacklevel=2
         )
+    s_cand, t_cand = source.candidates, target.candidates
+    if len(branches) > 1 or any(_is_like(t) for t in terms):
+        # Several joins read the candidates, each pruning different columns, so Spark would
+        # recompute them (scan, anti-join, aggregation) once per reader: materialise them once.
+        s_cand, t_cand = materialize(s_cand), materialize(t_cand)
     result: DataFrame | None = None
     earlier: list[Column] = []
     for branch in branches:
         branch_terms = [terms[i] for i in branch]
-        part = _branch_join(source.candidates, target.candidates, branch_terms, earlier)
+        part = _branch_join(s_cand, t_cand, branch_terms, earlier)
         result = part if result is None else result.unionByName(part)
         whole = branch_terms[0].predicate
         for term in branch_terms[1:]:
