@@ -7,6 +7,8 @@ matchable once an earlier rule takes its twin).
 
 from __future__ import annotations
 
+import warnings
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +91,7 @@ def filter_condition(flt: Filter, column: Column) -> Column:
         return column == literal_as(flt.value, flt.field.dtype)
     if kind == "contains":
         return column.cast("string").contains(F.lit(str(flt.value).lower()))
+    warnings.warn(f"filter word {flt.op!r} on {flt.field.name} is not = or CONTAINS and is ignored", stacklevel=2)
     return F.lit(True)
 
 

@@ -236,3 +236,13 @@ def test_normalisers_on_junk(spark):
     assert [r["i"] for r in rows] == [12, -3, None, None, 12]
     assert [r["dec"] for r in rows] == ["12.70000", "-3.70000", None, None, None]
     assert [r["d"] for r in rows] == ["2026-01-05", None, None, None, "2026-12-31"]
+
+
+def test_unknown_filter_word_is_ignored_with_a_warning(spark):
+    flt = Filter(SOURCE, Field("memo"), "STARTS", "x")
+    r = rule(ONE_TO_ONE, PROVIDER, DATE, equal_amount(), filters=(flt,))
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        count, _ = run(spark, r, view(spark, ("10",)), view(spark, ("10",)))
+    assert count == 1
+    assert any("ignored" in str(w.message) for w in caught)
