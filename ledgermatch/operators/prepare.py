@@ -8,7 +8,6 @@ matchable once an earlier rule takes its twin).
 from __future__ import annotations
 
 import warnings
-
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
