@@ -31,7 +31,7 @@ def codewords(n: int) -> np.ndarray:
     the best of 200 random codes.
     """
     if n <= 5:
-        splits = np.arange(1, max(1 << (n - 1), 1))
+        splits = np.arange(1, 1 << max(n - 1, 0))
         return np.where(splits >> np.arange(n)[:, None] & 1, 1, -1)
     rng, length = np.random.default_rng(n), max(15, int(np.ceil(10 * np.log2(n))))
     codes = (rng.choice([-1, 1], (n, length)) for _ in range(200))
