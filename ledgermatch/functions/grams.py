@@ -26,8 +26,7 @@ def text_grams(text: Column, q: int = GRAM_LENGTH) -> Column:
 def literal_grams(pattern: Column, q: int = GRAM_LENGTH) -> Column:
     """Distinct q-grams of the literal runs of a LIKE pattern.
 
-    Empty when no run is q characters long, or when the pattern uses the
-    escape character (its runs are then not literal text).
+    Empty when no run is q characters long.  Backslashes are ordinary characters.
     """
     runs = F.filter(F.split(pattern, "[%_]"), lambda seg: F.length(seg) >= q)
     grams = F.flatten(
@@ -38,5 +37,4 @@ def literal_grams(pattern: Column, q: int = GRAM_LENGTH) -> Column:
             ),
         )
     )
-    usable = pattern.isNotNull() & ~pattern.contains("\\")
-    return F.when(usable, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    return F.when(pattern.isNotNull(), F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))

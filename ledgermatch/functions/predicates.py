@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from ledgermatch.rules import SOURCE, Compare, RuleError, operator_key
 
 
+LAST_BUCKET = 4e18
+
+
 def apply_formula(formula: str | None, operand: str) -> Column:
     """Wrap the column named ``operand`` in a SQL formula where ``field`` stands for it.
 
@@ -41,7 +44,8 @@ def apply_formula(formula: str | None, operand: str) -> Column:
 
 
 def _pattern(s: Column, t: Column, kind: str) -> Column:
-    s_text, t_text = s.cast("string"), t.cast("string")
+    # % and _ are wildcards; a backslash is an ordinary character
+    s_text, t_text = s.cast("string"), F.replace(t.cast("string"), F.lit("\\"), F.lit("\\\\"))
     if kind == "contains":
         return F.like(s_text, F.concat(F.lit("%"), t_text, F.lit("%")))
     if kind == "begins":
@@ -70,7 +74,13 @@ def compare_operator(s: Column, t: Column, word: str) -> Column:
 
 
 def _dec(value: Decimal) -> Column:
-    return F.lit(value).cast(f"decimal({max(len(value.as_tuple().digits), 1) + 2},{max(-value.as_tuple().exponent, 0)})")
+    scale = max(-value.as_tuple().exponent, 0)
+    return F.lit(value).cast(f"decimal({max(len(value.as_tuple().digits), scale) + 2},{scale})")
+
+
+def _bucket_number(value: Column) -> Column:
+    """A bucket as a 64-bit number; values beyond the range share its ends, where the exact test still decides."""
+    return F.floor(F.least(F.greatest(value, F.lit(-LAST_BUCKET)), F.lit(LAST_BUCKET))).cast("bigint")
 
 
 def band_bounds(free: Column, anchor: Column, cmp: Compare) -> Column:
@@ -133,7 +143,7 @@ class Term:
             width = hi - lo if hi > lo else Decimal(1)
 
             def bucket(x: Column) -> Column:
-                return F.floor(x.cast("double") / F.lit(float(width))).cast("bigint")
+                return _bucket_number(x.cast("double") / F.lit(float(width)))
 
             first = bucket(anchor + _dec(lo))
             last = bucket(anchor + _dec(hi))

@@ -58,14 +58,21 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return _legs_or_empty(spark, legs, LEG_SCHEMA + ", pass_number int").select(*LEG_COLUMNS, "pass_number")
 
 
-def _run_on_store(spark: SparkSession, data_dir: str, rules, ctx: RunContext = GROUP_RUN) -> GroupRun:
-    store = open_store(spark, [_ledger_path(data_dir)])
+def _run_on_store(spark: SparkSession, data_dir: str, rules, ctx: RunContext, folder: str | None) -> GroupRun:
+    store = open_store(spark, [_ledger_path(data_dir)], folder)
     return run_rules_into_store(spark, list(rules), payment_views(spark, data_dir), store, ctx, record_stages=False)
 
 
-def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume from the stored ledger: new and leftover rows through the seven rules, appended."""
-    run = _run_on_store(spark, data_dir, pr.WATERFALL)
+def incremental_run(
+    spark: SparkSession, data_dir: str, ledger_folder: str | None = None, ctx: RunContext = GROUP_RUN
+) -> DataFrame:
+    """Resume from the stored ledger: new and leftover rows through the seven rules, appended.
+
+    Runs that name the same ``ledger_folder`` continue one lasting ledger; each needs
+    a job reference of its own, as a repeated one is a restart.  Without a folder the
+    run appends to a new one.
+    """
+    run = _run_on_store(spark, data_dir, pr.WATERFALL, ctx, ledger_folder)
     return run.written().select(
         "original_row_id", "target_row_id", F.col("recon_reference").cast("bigint"), "reconciliation_rule_id"
     )
@@ -92,9 +99,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_stage_counts(pr.EXACT, views[pr.PAYMENTS_VIEW], views[pr.BANK_VIEW], state)
 
 
-def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule 801 on open rows, its stamped legs appended to the ledger and read back."""
-    return _group_output(_run_on_store(spark, data_dir, [pr.EXACT]))
+def ledger_append(
+    spark: SparkSession, data_dir: str, ledger_folder: str | None = None, ctx: RunContext = GROUP_RUN
+) -> DataFrame:
+    """Rule 801 on open rows, its stamped legs appended to the ledger and read back; see ``incremental_run``."""
+    return _group_output(_run_on_store(spark, data_dir, [pr.EXACT], ctx, ledger_folder))
 
 
 def _written_columns() -> list[str]:

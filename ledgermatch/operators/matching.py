@@ -110,31 +110,26 @@ def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: l
     """Join for a branch whose only non-equality key is a LIKE: exact q-gram blocking.
 
     Each target keeps its rarest literal q-gram (frequencies counted over the
-    source candidates per equality key, a partial aggregation), and joins only
-    the source rows holding that gram under the same equality keys.  The full
-    predicate is still tested on every surviving pair.  Targets without a
+    source candidates per equality key, a partial aggregation), and meets only
+    the source rows holding that gram under the same equality keys.  Only ids,
+    keys and grams are exploded; texts join the surviving pairs once per side,
+    where the full predicate is tested.  Targets without a
     literal run of q characters fall back to the plain keyed join.
     """
     s_keys = [a for a, _ in eq_pairs]
-    t_keys = [b for _, b in eq_pairs]
-    s_text = F.col(like.source_operand).cast("string")
-    t_text = F.col(like.target_operand).cast("string")
-    s_grams = s.select("*", F.explode(text_grams(s_text)).alias("_s_gram"))
-    freq = s_grams.groupBy(*s_keys, "_s_gram").agg(F.count(F.lit(1)).alias("_f"))
-    t_grams = t.select("t_id", *t_keys, F.explode(literal_grams(t_text)).alias("_t_gram"))
-    on = [t_grams[b] == freq[a] for a, b in eq_pairs] + [t_grams["_t_gram"] == freq["_s_gram"]]
-    chosen = (
-        t_grams.join(freq, on, "left")
-        .groupBy("t_id")
-        .agg(F.min_by("_t_gram", F.coalesce(F.col("_f"), F.lit(0))).alias("_t_gram"))
+    s_grams = s.select("s_id", *s_keys, F.explode(text_grams(F.col(like.source_operand).cast("string"))).alias("_gram"))
+    freq = s_grams.groupBy(*s_keys, "_gram").agg(F.count(F.lit(1)).alias("_f"))
+    t_grams = t.select(
+        "t_id",
+        *[F.col(b).alias(a) for a, b in eq_pairs],
+        F.explode(literal_grams(F.col(like.target_operand).cast("string"))).alias("_gram"),
     )
-    blocked_targets = t.join(chosen, "t_id")
+    rarest = F.min_by("_gram", F.coalesce(F.col("_f"), F.lit(0))).alias("_gram")
+    chosen = materialize(t_grams.join(freq, [*s_keys, "_gram"], "left").groupBy("t_id", *s_keys).agg(rarest))
+    pairs = s_grams.join(chosen, [*s_keys, "_gram"]).select("s_id", "t_id")
+    blocked = pairs.join(s, "s_id").join(t, "t_id").where(cond)
     rest = t.join(chosen.select("t_id"), "t_id", "left_anti")
-    wanted = blocked_targets.select(*[F.col(b).alias(a) for a, b in eq_pairs], F.col("_t_gram").alias("_s_gram")).distinct()
-    sources = s_grams.join(wanted, s_keys + ["_s_gram"], "left_semi")
-    blocked = sources.join(blocked_targets, cond & (F.col("_s_gram") == F.col("_t_gram")), "inner")
-    plain = s.join(rest, cond, "inner")
-    return blocked.drop("_s_gram", "_t_gram").unionByName(plain)
+    return blocked.unionByName(s.join(rest, cond, "inner"))
 
 
 def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlier: list[Column]) -> DataFrame:

@@ -201,11 +201,15 @@ class Rule:
         for flt in self.filters:
             if flt.field.dtype not in KNOWN_TYPES:
                 found.append("unknown_type")
+            if flt.value is None:
+                found.append("filter_without_value")
         if not self.compares:
             found.append("no_key")
         if self.rule_type in RULE_TYPES:
             for side in (SOURCE, TARGET):
-                flagged = any(c.many(side) for c in self.compares)
+                flagged = sum(c.many(side) for c in self.compares)
+                if flagged > 1:
+                    found.append("several_measures")
                 if self.many_side(side) and not flagged:
                     found.append("missing_measure")
                 if not self.many_side(side) and flagged:

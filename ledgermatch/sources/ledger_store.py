@@ -82,7 +82,8 @@ class LedgerStore:
         parts: list[DataFrame] = [
             to_stored(self.spark.read.parquet(p)) for p in self.base
         ]
-        committed = [r["batch"] for r in self.commit_log().select("batch").distinct().collect()]
+        with_rows = self.commit_log().where("batch IS NOT NULL")
+        committed = [r["batch"] for r in with_rows.select("batch").distinct().collect()]
         if committed:
             paths = [f"{self.batches}/{b}" for b in sorted(committed)]
             parts.append(self.spark.read.schema(STORED_SCHEMA).parquet(*paths))
@@ -141,12 +142,17 @@ class LedgerStore:
             f"{self.batches}/{batch}"
         )
         if commit:
-            record = self.spark.createDataFrame(
-                [(batch, job_reference, int(rule_id), int(count))], COMMIT_SCHEMA
-            )
-            record.coalesce(1).write.mode("append").parquet(self.commits)
+            self._commit(batch, job_reference, rule_id, count)
         return batch, count
 
+    def commit_nothing(self, job_reference: str, rule_id: int) -> None:
+        """Record that a rule ran and matched nothing, so that a restart doesn't try it on what later rules left."""
+        self._commit(None, job_reference, rule_id, 0)
+
+    def _commit(self, batch: str | None, job_reference: str, rule_id: int, count: int) -> None:
+        record = self.spark.createDataFrame([(batch, job_reference, int(rule_id), int(count))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.commits)
+
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         paths = [f"{self.batches}/{b}" for b in batches if b]
         if not paths:

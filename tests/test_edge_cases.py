@@ -246,3 +246,39 @@ def test_unknown_filter_word_is_ignored_with_a_warning(spark):
         count, _ = run(spark, r, view(spark, ("10",)), view(spark, ("10",)))
     assert count == 1
     assert any("ignored" in str(w.message) for w in caught)
+
+
+def memo_pairs(spark, word, memos, patterns):
+    memo = Compare(Field("memo"), Field("memo"), op=word)
+    source = view(spark, *[(str(i), "2026-03-01", m) for i, m in enumerate(memos)])
+    target = view(spark, *[(str(i), "2026-03-01", m) for i, m in enumerate(patterns)])
+    _, legs = run(spark, rule(ONE_TO_ONE, PROVIDER, memo), source, target)
+    sources = {ref: s for s, _, ref in legs if s is not None}
+    return {(sources[ref], t) for _, t, ref in legs if t is not None}
+
+
+def test_like_takes_backslashes_literally_and_wildcards_as_such(spark):
+    memos = [r"pay c:\temp\x now", "invoice 12345", "ab", "50 percent off"]
+    patterns = [r"c:\temp\x", "inv_ice%45", "b", "\\", "5%off"]
+    found = memo_pairs(spark, "CONTAINS", memos, patterns)
+    assert found == {(1, 1), (2, 2), (3, 3), (1, 4), (4, 5)}
+    assert memo_pairs(spark, "ENDS WITH", ["x\\abcd"], ["\\abcd"]) == {(1, 1)}
+
+
+def band(low, high):
+    return equal_amount(tolerance=Tolerance("AMOUNT", TARGET, low, high))
+
+
+def test_amount_with_21_digits_and_tiny_tolerance(spark):
+    long = "123456789012345678901"
+    rows = view(spark, (long,), ("10",))
+    assert run(spark, rule(ONE_TO_ONE, PROVIDER, band("-0.44", "0.44")), rows, rows)[0] == 2
+    close = view(spark, ("10.0004",), ("99",))
+    assert run(spark, rule(ONE_TO_ONE, PROVIDER, band("-0.0005", "0.0005")), view(spark, ("10",)), close)[0] == 1
+
+
+def test_rules_with_two_measures_or_a_filter_without_value_are_refused():
+    measure = equal_amount(target_many=True)
+    assert "several_measures" in rule(ONE_TO_MANY, PROVIDER, measure, measure).problems()
+    empty = Filter(SOURCE, Field("currency"), "=", None)
+    assert "filter_without_value" in rule(ONE_TO_ONE, PROVIDER, filters=(empty,)).problems()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.jobs.common import GROUP_RUN, payment_views
-from ledgermatch.jobs.runs import load_catalog
+from ledgermatch.jobs.runs import incremental_run, ledger_append, load_catalog
 from ledgermatch.plans import payment_rules as pr
 from ledgermatch.plans.group_run import run_rule_group, run_rules_into_store
-from ledgermatch.sources.ledger_store import open_store, rollback_job, rollback_user, snapshot
+from ledgermatch.rules import Compare, Field, Filter, Rule
+from ledgermatch.sources.ledger_store import open_store, rollback_job, rollback_user, scratch_folder, snapshot
 from tests.conftest import canon
 
 AS_OF = dt.date(2026, 12, 31)
@@ -101,3 +104,42 @@ def test_stage_counts_after_run_equal_independent_counts(spark, sf0001):
         if result.count:
             state.add_legs(legs, rule)
     assert sorted(tuple(r) for r in run.stages.collect()) == sorted(expected)
+
+
+def test_restart_does_not_retry_a_rule_that_matched_nothing(spark):
+    """Rule 1 sees twins only; rule 2 takes one of them; the run stops in rule 3 and restarts."""
+    schema = "row_id bigint, who string, ref string, amount string"
+    source = spark.createDataFrame([(1, "a", "x", "5"), (2, "a", "y", "5"), (3, "b", "z", "7")], schema)
+    target = spark.createDataFrame([(1, "a", "x", "5"), (2, "a", "q", "5"), (3, "b", "z", "7")], schema)
+
+    def equal(*names):
+        return tuple(Compare(Field(n), Field(n)) for n in names)
+
+    rules = [
+        Rule(1, "ONE_TO_ONE", equal("who", "amount"), (Filter("source", Field("who"), "=", "a"),), 1, 2),
+        Rule(2, "ONE_TO_ONE", equal("ref"), (Filter("source", Field("who"), "=", "a"),), 1, 2),
+        Rule(3, "ONE_TO_ONE", equal("ref"), (), 1, 2),
+    ]
+
+    def rows(store):
+        return canon(store.read().select("original_row_id", "target_row_id", "recon_reference").collect())
+
+    whole, broken = open_store(spark), open_store(spark)
+    run_rules_into_store(spark, rules, {1: source, 2: target}, whole, GROUP_RUN, record_stages=False)
+    with pytest.raises(InterruptedError):
+        run_rules_into_store(
+            spark, rules, {1: source, 2: target}, broken, GROUP_RUN, lambda r: r.rule_id == 3, record_stages=False
+        )
+    run_rules_into_store(spark, rules, {1: source, 2: target}, broken, GROUP_RUN, record_stages=False)
+    assert rows(whole) == rows(broken)
+    assert len(rows(whole)) == 4
+
+
+def test_runs_on_one_folder_continue_one_ledger(spark, sf0001):
+    folder = scratch_folder(spark, "lasting")
+    first = ledger_append(spark, sf0001, folder).select("recon_reference", "original_row_id").collect()
+    again = dataclasses.replace(GROUP_RUN, job_reference="job-second")
+    second = incremental_run(spark, sf0001, folder, again).collect()
+    taken = {r["original_row_id"] for r in first} - {None}
+    assert second and not taken & {r["original_row_id"] for r in second}
+    assert min(r["recon_reference"] for r in second) == max(r["recon_reference"] for r in first) + 1
