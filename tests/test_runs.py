@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.jobs import runs, runs_sql
-from ledgermatch.jobs.common import GROUP_RUN
+from ledgermatch.jobs.common import AS_OF, GROUP_RUN, payment_views
 from ledgermatch.plans import payment_rules as pr
+from ledgermatch.plans.group_run import RunRefused, run_rule_group, run_rules_into_store
 from ledgermatch.sources.ledger_store import open_store
 from ledgermatch.streaming.statement_stream import match_arrivals
 from tests.conftest import canon, duck_for
@@ -51,3 +54,43 @@ def test_groups_run_together_share_one_ledger(spark, sf0001):
     assert {r[0] for r in refs} == {7001, 7002}
     spans = sorted((r[1], r[2]) for r in refs)
     assert spans[0][1] < spans[1][0]
+
+
+def test_stream_in_two_batches_equals_two_incremental_runs(spark, sf0001):
+    views = payment_views(spark, sf0001)
+    bank, payments = views[pr.BANK_VIEW], views[pr.PAYMENTS_VIEW]
+    rules, work = [pr.EXACT, pr.MEMO_CONTAINS], tempfile.mkdtemp(prefix="stream-two-")
+    streamed, stepped = (open_store(spark, [f"{sf0001}/match_ledger.parquet"], f"{work}/{name}") for name in ("a", "b"))
+    bank.limit(0).write.parquet(f"{work}/in/none")
+    stream = spark.readStream.schema(bank.schema).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    early = F.col("row_id") % 2 == 0
+    for n, (arriving, so_far) in enumerate([(bank.where(early), bank.where(early)), (bank.where(~early), bank)]):
+        arriving.repartition(3).write.parquet(f"{work}/in/{n}")
+        match_arrivals(spark, stream, payments, rules, streamed, f"{work}/arrived", f"{work}/progress", GROUP_RUN,
+                       pr.BANK_VIEW, pr.PAYMENTS_VIEW)
+        ctx = dataclasses.replace(GROUP_RUN, job_reference=f"{GROUP_RUN.job_reference}-step{n}")
+        run_rules_into_store(spark, rules, {**views, pr.BANK_VIEW: so_far}, stepped, ctx, record_stages=False)
+    found, expected = (
+        store.read().where(F.col("recon_job_reference").startswith(GROUP_RUN.job_reference))
+        .select("original_row_id", "target_row_id", "recon_reference", "reconciliation_rule_id", F.substring("recon_job_reference", -1, 1).alias("batch"))
+        for store in (streamed, stepped)
+    )
+    legs = found.drop("batch").collect()
+    assert canon(legs) == canon(expected.drop("batch").collect()) and legs
+    assert found.select("batch").distinct().count() == expected.select("batch").distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    "group, reason",
+    [(7007, "no usable tenant"), (7003, "not entitled"), (7006, "not valid"), (7005, "broken rules"), (9999, "no usable tenant")],
+)
+def test_refused_group_names_the_reason_and_writes_nothing(spark, sf0001, group, reason):
+    catalog = runs.load_catalog(spark, sf0001)
+    if reason == "broken rules":  # put the group in force, so that only its rules are wrong
+        started = F.coalesce("start_date", F.lit("2026-01-01").cast("date"))
+        catalog = dataclasses.replace(catalog, rule_groups=catalog.rule_groups.withColumn("start_date", started))
+    store = open_store(spark, [f"{sf0001}/match_ledger.parquet"])
+    before = store.read().count()
+    with pytest.raises(RunRefused, match=reason):
+        run_rule_group(spark, catalog, group, AS_OF, lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet"), store, GROUP_RUN)
+    assert store.read().count() == before and not store.committed_rules(GROUP_RUN.job_reference)
