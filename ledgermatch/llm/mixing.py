@@ -115,7 +115,7 @@ def mix_sources(
     exceeds ``most`` times the size, rounded up to whole copies.  The same rows give
     the same mix, however they are partitioned.
     """
-    words = F.regexp_count("text", F.lit(r"[^\\x20\\x09-\\x0D]+".replace("\\\\", "\\")))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     sizes = materialize(documents.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")))
     targets = materialize(source_targets(sizes, weights, share, most)).withColumnRenamed("source", "of")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)

@@ -31,19 +31,21 @@ def hashed_ngrams(text: bytes, width: int, bits: int) -> np.ndarray:
 def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float, steps: int) -> np.ndarray:
     """Weights of a logistic regression on sparse features; the last weight is the intercept.
 
-    Accelerated gradient steps with a length from the features' largest row norm.
+    Accelerated gradient steps.  Each feature's step is as long as its curvature allows,
+    so rare features and the intercept settle as fast as common ones.
     """
     weights = np.zeros(width + 1)
     ahead, momentum = weights.copy(), 1.0
     n = len(labels)
-    norms = np.bincount(rows, values * values, n)
-    length = 4.0 / ((norms.max() if n else 0.0) + 1.0 + 4 * penalty)
+    size = np.abs(values)
+    reach = np.bincount(rows, size, n) + 1
+    curvature = np.append(np.bincount(columns, size * reach[rows], width), reach.sum()) / (4 * max(n, 1)) + penalty
     for _ in range(steps):
         score = np.bincount(rows, values * ahead[columns], n) + ahead[-1]
         miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
         slope = np.append(np.bincount(columns, values * miss[rows], width), miss.sum()) / max(n, 1)
         slope[:-1] += penalty * ahead[:-1]
-        last, weights = weights, ahead - length * slope
+        last, weights = weights, ahead - slope / curvature
         last_momentum, momentum = momentum, (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = weights + (last_momentum - 1) / momentum * (weights - last)
     return weights

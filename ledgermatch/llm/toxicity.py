@@ -15,10 +15,16 @@ from ledgermatch.llm.training import class_sample, collect_texts
 
 NGRAM = 5
 BITS = 18
-LEAST_TEXTS = 5  # an n-gram counts if so many training texts have it
+LEAST_COUNT = 5  # an n-gram tells something if its summed values in training texts reach this
 LEAST_RATIO = 1.5  # and if its log-count ratio tells the classes apart this well
 
 
+def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of a text and the logarithms of their counts; one occurrence counts 1."""
+    found, counts = np.unique(hashed_ngrams(folded(text or ""), NGRAM, BITS), return_counts=True)
+    return found, np.log2(1 + counts)
+
+
 @dataclass
 class ToxicityModel:
     """One weight per hashed n-gram, already scaled by its ratio, and an intercept."""
@@ -27,26 +33,28 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str | None) -> float:
-        """Chance that a text is toxic; each n-gram counts once, however often it occurs."""
+        """Chance that a text is toxic."""
         hashes = hashed_ngrams(folded(text or ""), NGRAM, BITS)
-        told = np.unique(hashes[self.weights[hashes] != 0])
-        return 1 / (1 + math.exp(-min(max(float(self.weights[told].sum()) + self.intercept, -50), 50)))
+        found, counts = np.unique(hashes[self.weights[hashes] != 0], return_counts=True)
+        total = float(self.weights[found] @ np.log2(1 + counts)) + self.intercept
+        return 1 / (1 + math.exp(-min(max(total, -50), 50)))
 
 
 def fit(texts: list[str], toxic: list[int], odds: float) -> ToxicityModel:
     """Learn from labelled texts; ``odds`` corrects the sample's share of toxic texts to the corpus's."""
-    grams = [np.unique(hashed_ngrams(folded(t), NGRAM, BITS)) for t in texts]
+    grams = [features(t) for t in texts]
     labels = np.array(toxic, float)
     seen = np.zeros((2, 1 << BITS))
-    for hashes, label in zip(grams, toxic):
-        seen[int(label), hashes] += 1
+    for (found, values), label in zip(grams, toxic):
+        seen[int(label), found] += values
     totals = np.array([[len(labels) - labels.sum()], [labels.sum()]])
     clean, bad = np.log((seen + 1) / (totals + 2))
-    ratio = np.where((seen.sum(axis=0) >= LEAST_TEXTS) & (np.abs(bad - clean) > LEAST_RATIO), bad - clean, 0.0)
-    grams = [g[ratio[g] != 0] for g in grams]
-    rows = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    columns = np.concatenate(grams) if grams else np.empty(0, np.int64)
-    fitted = fit_logistic(rows, columns, ratio[columns], labels, 1 << BITS, penalty=1e-4, steps=100)
+    ratio = np.where((seen.sum(axis=0) >= LEAST_COUNT) & (np.abs(bad - clean) > LEAST_RATIO), bad - clean, 0.0)
+    grams = [(g[ratio[g] != 0], v[ratio[g] != 0]) for g, v in grams]
+    rows = np.repeat(np.arange(len(grams)), [len(g) for g, _ in grams])
+    columns = np.concatenate([g for g, _ in grams] or [np.empty(0, np.int64)])
+    values = np.concatenate([v for _, v in grams] or [np.empty(0)]) * ratio[columns]
+    fitted = fit_logistic(rows, columns, values, labels, 1 << BITS, penalty=1e-3, steps=100)
     return ToxicityModel((fitted[:-1] * ratio).astype(np.float32), float(fitted[-1]) + odds)
 
 
