@@ -14,7 +14,6 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,17 +68,9 @@ def _operand_name(side: str, index: int) -> str:
     return f"{'s' if side == SOURCE else 't'}_op{index}"
 
 
-def prepare_side(
-    rule: Rule, df: DataFrame, side: str, id_col: str = "row_id", keep_rows: bool = False
-) -> SidePlan:
-    """Normalise and filter one side, then form its ONE or MANY candidates with operands.
-
-    ``keep_rows`` persists the filtered rows (memory, spilling to disk) so that
-    monitoring counts taken after the rule runs reuse them.
-    """
+def prepare_side(rule: Rule, df: DataFrame, side: str, id_col: str = "row_id") -> SidePlan:
+    """Normalise and filter one side, then form its ONE or MANY candidates with operands."""
     rows, layout = normalized_side(df, rule, side, id_col)
-    if keep_rows:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [layout.name(f) for f in key_fields(rule, side)]
     many = rule.many_side(side)
     if many:
@@ -99,6 +90,7 @@ def prepare_side(
     return SidePlan(side, layout, rows, keys, many, cand)
 
 
+SLICE_ROWS = 1024  # source rows of one key that meet its target rows in one task
 LIKE_KINDS = ("contains", "begins", "ends")
 
 
@@ -106,6 +98,24 @@ def _is_like(term: Term) -> bool:
     return term.kind == "residual" and term.compare.tolerance is None and operator_key(term.compare.op) in LIKE_KINDS
 
 
+def _spread(s: DataFrame, t: DataFrame, eq_pairs: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a slice number to join on, so that a hot key's pairs are tested in many tasks.
+
+    A key has one slice per ``SLICE_ROWS`` source rows.  A source row is in one slice
+    by its id and a target row is repeated in each, so every pair still meets once.
+    """
+    s_keys, t_keys = [a for a, _ in eq_pairs], [b for _, b in eq_pairs]
+    slices = s.groupBy(*s_keys).agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("_slices"))
+    slices = slices.hint("rebalance")  # a plain exchange, so that adaptive execution can split a hot key's rows
+    for_target = slices.select(*[F.col(a).alias(b) for a, b in eq_pairs], "_slices")
+    own = F.pmod(F.xxhash64("s_id"), F.col("_slices")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return (
+        s.join(slices, s_keys).withColumn("s_bk_slice", own).drop("_slices"),
+        t.join(for_target, t_keys).withColumn("t_bk_slice", each).drop("_slices"),
+    )
+
+
 def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: list[tuple[str, str]]) -> DataFrame:
     """Join for a branch whose only non-equality key is a LIKE: exact q-gram blocking.
 
@@ -129,11 +139,17 @@ def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: l
     pairs = s_grams.join(chosen, [*s_keys, "_gram"]).select("s_id", "t_id")
     blocked = pairs.join(s, "s_id").join(t, "t_id").where(cond)
     rest = t.join(chosen.select("t_id"), "t_id", "left_anti")
-    return blocked.unionByName(s.join(rest, cond, "inner"))
+    if eq_pairs:
+        s, rest = _spread(s, rest, eq_pairs)
+        cond = cond & (F.col("s_bk_slice") == F.col("t_bk_slice"))
+    return blocked.unionByName(s.join(rest, cond, "inner").drop("s_bk_slice", "t_bk_slice"))
 
 
-def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlier: list[Column]) -> DataFrame:
-    """Join candidates for one AND branch; exclude pairs an earlier branch already matched."""
+def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlier: list[Column], spread: bool) -> DataFrame:
+    """Join candidates for one AND branch; exclude pairs an earlier branch already matched.
+
+    ``spread`` splits keys that many candidates of both sides may share.
+    """
     cond: Column | None = None
 
     def add(c: Column) -> None:
@@ -171,6 +187,9 @@ def _branch_join(source: DataFrame, target: DataFrame, terms: list[Term], earlie
     else:
         if not keyed:
             warnings.warn("rule branch has no equality or band: its candidates join as all pairs", stacklevel=3)
+        elif spread and not banded:
+            s, t = _spread(s, t, eq_pairs)
+            add(F.col("s_bk_slice") == F.col("t_bk_slice"))
         joined = s.join(t, on=cond if cond is not None else F.lit(True), how="inner")
     drop = [c for c in joined.columns if c.startswith(("s_bk", "t_bk"))]
     return joined.drop(*drop)
@@ -188,7 +207,9 @@ def candidate_pairs(rule: Rule, source: SidePlan, target: SidePlan) -> DataFrame
             f"rule {rule.rule_id}: brackets are ignored; AND binds tighter than OR", stacklevel=2
         )
     s_cand, t_cand = source.candidates, target.candidates
-    if len(branches) > 1 or any(_is_like(t) for t in terms):
+    # equalities alone make a candidate's whole key, which at most one candidate a side has
+    several = len(branches) > 1 or any(t.kind == "residual" for t in terms)
+    if several:
         # Several joins read the candidates, each pruning different columns, so Spark would
         # recompute them (scan, anti-join, aggregation) once per reader: materialise them once.
         s_cand, t_cand = materialize(s_cand), materialize(t_cand)
@@ -196,7 +217,7 @@ def candidate_pairs(rule: Rule, source: SidePlan, target: SidePlan) -> DataFrame
     earlier: list[Column] = []
     for branch in branches:
         branch_terms = [terms[i] for i in branch]
-        part = _branch_join(s_cand, t_cand, branch_terms, earlier)
+        part = _branch_join(s_cand, t_cand, branch_terms, earlier, several)
         result = part if result is None else result.unionByName(part)
         whole = branch_terms[0].predicate
         for term in branch_terms[1:]:
@@ -246,12 +267,11 @@ def match_pairs(
     target_df: DataFrame,
     source_id: str = "row_id",
     target_id: str = "row_id",
-    keep_rows: bool = False,
 ) -> tuple[DataFrame, SidePlan, SidePlan]:
     """Candidate pairs of a rule without numbering: ``s_id``, ``t_id`` plus keys and totals."""
     rule.validate()
-    source = prepare_side(rule, source_df, SOURCE, source_id, keep_rows)
-    target = prepare_side(rule, target_df, TARGET, target_id, keep_rows)
+    source = prepare_side(rule, source_df, SOURCE, source_id)
+    target = prepare_side(rule, target_df, TARGET, target_id)
     return candidate_pairs(rule, source, target), source, target
 
 
@@ -262,15 +282,14 @@ def match_rule(
     start: int = 0,
     source_id: str = "row_id",
     target_id: str = "row_id",
-    keep_rows: bool = False,
 ) -> RuleMatches:
     """Run one rule over open source and target rows; references continue after ``start``."""
-    pairs, source, target = match_pairs(rule, source_df, target_df, source_id, target_id, keep_rows)
+    pairs, source, target = match_pairs(rule, source_df, target_df, source_id, target_id)
     keep = ["s_id", "t_id"]
     if source.many:
-        keep += source.keys + ["s_total"]
+        keep += source.keys + ["s_total", "s_n"]
     if target.many:
-        keep += target.keys + ["t_total"]
+        keep += target.keys + ["t_total", "t_n"]
     pairs = pairs.select(*dict.fromkeys(keep))
     numbered, count = number_rows(pairs, numbering_order(rule), start)
     legs = expand_legs(source, target, numbered)

@@ -7,6 +7,7 @@ matchable once an earlier rule takes its twin).
 
 from __future__ import annotations
 
+import uuid
 import warnings
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.normalize import literal_as, normalize, normalize_text
-from ledgermatch.rules import FILTER_WORDS, SOURCE, Field, Filter, Rule, RuleError
+from ledgermatch.operators.numbering import require_checkpoint_dir
+from ledgermatch.rules import FILTER_WORDS, SOURCE, TARGET, Field, Filter, Rule, RuleError
 
 ROW_ID = "_rid"
 
@@ -72,11 +74,47 @@ def measure_field(rule: Rule, side: str) -> Field | None:
     return flagged[-1] if flagged else None
 
 
+def stored_name(fld: Field) -> str:
+    """Column that holds a field's normalised value in a view written by ``store_fields``."""
+    return f"{fld.dtype}:{fld.name}"
+
+
+def store_fields(views: dict[int, DataFrame], rules: list[Rule], id_col: str = "row_id") -> dict[int, DataFrame]:
+    """Normalise each view's fields once for all rules, as narrow Parquet in the shared checkpoint folder.
+
+    Views that hold what the rules need already are returned as they are, and fields
+    that a view lacks are left for the rule that names them to refuse.
+    """
+    needed: dict[int, set[Field]] = {}
+    for rule in rules:
+        for side, view_id in ((SOURCE, rule.source_view_id), (TARGET, rule.target_view_id)):
+            needed.setdefault(view_id, set()).update(side_layout(rule, side).fields)
+    stored = dict(views)
+    for view_id, fields in needed.items():
+        view = views[view_id]
+        if all(stored_name(f) in view.columns for f in fields):
+            continue
+        types = {f.name: f.dataType for f in view.schema.fields}
+        columns = [
+            normalize(F.col(f"`{f.name}`"), f.dtype, types[f.name]).alias(stored_name(f))
+            for f in sorted(fields, key=stored_name)
+            if f.name in types
+        ]
+        spark = view.sparkSession
+        path = f"{require_checkpoint_dir(spark).rstrip('/')}/view-{view_id}-{uuid.uuid4().hex}"
+        view.select(id_col, *columns).write.parquet(path)
+        stored[view_id] = spark.read.parquet(path)
+    return stored
+
+
 def project(df: DataFrame, layout: SideLayout, id_col: str = "row_id") -> DataFrame:
     """Keep the row id and each field the rule names, normalised to its declared type."""
     schema = {f.name: f.dataType for f in df.schema.fields}
     cols: list[Column] = [F.col(id_col).alias(ROW_ID)]
     for fld in layout.fields:
+        if stored_name(fld) in schema:
+            cols.append(F.col(f"`{stored_name(fld)}`").alias(layout.name(fld)))
+            continue
         if fld.name not in schema:
             raise RuleError(f"column {fld.name!r} is not in the {layout.side} view")
         cols.append(normalize(F.col(f"`{fld.name}`"), fld.dtype, schema[fld.name]).alias(layout.name(fld)))
@@ -94,13 +132,13 @@ def filter_condition(flt: Filter, column: Column) -> Column:
     return F.lit(True)
 
 
-def apply_filters(df: DataFrame, rule: Rule, layout: SideLayout) -> DataFrame:
-    """Keep rows passing every literal filter on this side (always AND-ed)."""
+def passes_filters(rule: Rule, layout: SideLayout) -> Column:
+    """Whether a projected row passes every literal filter on this side (always AND-ed)."""
     cond = F.lit(True)
     for flt in rule.filters:
         if flt.side == layout.side:
             cond = cond & filter_condition(flt, F.col(layout.name(flt.field)))
-    return df.where(cond)
+    return cond
 
 
 def keys_present(names: list[str]) -> Column:
@@ -158,21 +196,22 @@ def normalized_side(
 ) -> tuple[DataFrame, SideLayout]:
     """Project and filter one side of a rule: the rows its candidates are formed from."""
     layout = side_layout(rule, side)
-    rows = apply_filters(project(df, layout, id_col), rule, layout)
+    rows = project(df, layout, id_col).where(passes_filters(rule, layout))
     return rows, layout
 
 
 __all__ = [
     "ROW_ID",
     "SideLayout",
-    "apply_filters",
     "group_totals",
     "key_fields",
     "measure_field",
     "normalize_text",
     "normalized_side",
+    "passes_filters",
     "project",
     "repeated_rows",
     "side_layout",
+    "store_fields",
     "unique_rows",
 ]

@@ -7,6 +7,7 @@ import pytest
 from ledgermatch.jobs import matching
 from ledgermatch.jobs.common import payment_views
 from ledgermatch.operators.matching import match_pairs
+from ledgermatch.operators.prepare import store_fields
 from ledgermatch.plans import payment_rules as pr
 
 
@@ -60,3 +61,31 @@ def test_group_totals_use_partial_aggregation(spark, sf0001):
 def test_parquet_scan_prunes_columns(spark, sf0001):
     plan = physical_plan(matching.match_equals(spark, sf0001))
     assert "memo" not in plan and "narrative" not in plan
+
+
+def test_a_hot_key_is_tested_in_many_tasks(spark):
+    """5,000 payments and 20 lines of one payer: every pair is found, in several partitions."""
+    source = spark.range(5000).selectExpr("id AS row_id", "'hot' AS who", "CAST(id AS string) AS amount")
+    target = spark.range(20).selectExpr("id AS row_id", "'hot' AS who", "CAST(id * 250 AS string) AS amount")
+    amount = pr.Field("amount", "DECIMAL")
+    rule = pr.Rule(1, "ONE_TO_ONE", (pr.Compare(pr.Field("who"), pr.Field("who")), pr.Compare(amount, amount, op="<")), (), 1, 2)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions would be merged again
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs, _, _ = match_pairs(rule, source, target)
+        found = pairs.selectExpr("s_id", "t_id", "spark_partition_id() AS part").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sorted((r.s_id, r.t_id) for r in found) == [(s, t) for s in range(5000) for t in range(20) if s < t * 250]
+    assert len({r.part for r in found}) > 1
+
+
+def test_a_run_of_several_rules_reads_each_view_once(spark, sf0001):
+    stored = store_fields(payment_views(spark, sf0001), list(pr.WATERFALL))
+    assert store_fields(stored, list(pr.WATERFALL)) == stored
+    for rule in pr.WATERFALL:
+        plan = physical_plan(match_pairs(rule, stored[301], stored[302])[0])
+        assert "payments.parquet" not in plan and "bank_lines.parquet" not in plan

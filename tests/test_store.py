@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgermatch.jobs.common import GROUP_RUN, payment_views
 from ledgermatch.jobs.runs import incremental_run, ledger_append, load_catalog
 from ledgermatch.plans import payment_rules as pr
+from ledgermatch.operators.matching import candidate_pairs, prepare_side
+from ledgermatch.operators.prepare import repeated_rows
+from ledgermatch.operators.stages import STAGES
 from ledgermatch.plans.group_run import run_rule_group, run_rules_into_store
 from ledgermatch.rules import Compare, Field, Filter, Rule
 from ledgermatch.sources.ledger_store import open_store, rollback_job, rollback_user, scratch_folder, snapshot
@@ -83,8 +86,26 @@ def test_reset_restarts_numbering(spark, sf0001):
     assert min(refs) == 1 and max(refs) == len(refs)
 
 
-def test_stage_counts_after_run_equal_independent_counts(spark, sf0001):
-    from ledgermatch.operators.stages import stage_counts
+def counts_one_by_one(rule, views, state):
+    """Stage counts of a rule, each by a query of its own."""
+    plans = {}
+    for side, view_id in (("source", rule.source_view_id), ("target", rule.target_view_id)):
+        plans[side] = prepare_side(rule, state.open(views[view_id], side, view_id), side)
+    pairs = candidate_pairs(rule, plans["source"], plans["target"])
+    for side, view_id in (("source", rule.source_view_id), ("target", rule.target_view_id)):
+        plan, read = plans[side], views[view_id].count()
+        opened = state.open(views[view_id], side, view_id).count()
+        if plan.many:
+            members = repeated_rows(plan.rows, plan.keys)
+            matched = members.join(pairs.select(*plan.keys).distinct(), plan.keys, "left_semi").count()
+            candidates = members.count()
+        else:
+            candidates, matched = plan.candidates.count(), pairs.select(plan.layout.id_col).distinct().count()
+        counts = (read, read - opened, opened, plan.rows.count(), candidates, matched)
+        yield from ((side, stage, n, rule.rule_id) for stage, n in zip(STAGES, counts))
+
+
+def test_stage_counts_of_a_run_equal_separate_counts(spark, sf0001):
     from ledgermatch.plans.catalog import load_rules
     from ledgermatch.plans.waterfall import OpenRows, run_rule
 
@@ -97,8 +118,7 @@ def test_stage_counts_after_run_equal_independent_counts(spark, sf0001):
     state.add_ledger(spark.read.parquet(_ledger_path(sf0001)), [(301, 302)])
     expected, reference = [], 0
     for rule in rules:
-        counts = stage_counts(rule, views[301], views[302], state)
-        expected += [(r["side"], r["stage"], r["row_count"], rule.rule_id) for r in counts.collect()]
+        expected += counts_one_by_one(rule, views, state)
         legs, result = run_rule(rule, views, state, reference)
         reference += result.count
         if result.count:
