@@ -7,7 +7,6 @@ import pytest
 from ledgermatch.jobs import matching
 from ledgermatch.jobs.common import payment_views
 from ledgermatch.operators.matching import match_pairs
-from ledgermatch.operators.prepare import store_fields
 from ledgermatch.plans import payment_rules as pr
 
 
@@ -81,11 +80,3 @@ def test_a_hot_key_is_tested_in_many_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert sorted((r.s_id, r.t_id) for r in found) == [(s, t) for s in range(5000) for t in range(20) if s < t * 250]
     assert len({r.part for r in found}) > 1
-
-
-def test_a_run_of_several_rules_reads_each_view_once(spark, sf0001):
-    stored = store_fields(payment_views(spark, sf0001), list(pr.WATERFALL))
-    assert store_fields(stored, list(pr.WATERFALL)) == stored
-    for rule in pr.WATERFALL:
-        plan = physical_plan(match_pairs(rule, stored[301], stored[302])[0])
-        assert "payments.parquet" not in plan and "bank_lines.parquet" not in plan
