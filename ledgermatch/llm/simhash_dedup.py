@@ -121,17 +121,20 @@ def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sorted_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of rows sorted by their first column, in parts that never divide a shard."""
+    """Columns of rows sorted by their first column, in parts that never divide a shard and are never empty."""
     held: list[list[np.ndarray]] = []
+    enough = HASHES_AT_ONCE
     for batch in batches:
         held.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        if sum(len(x[0]) for x in held) < HASHES_AT_ONCE:
+        if sum(len(x[0]) for x in held) < enough:
             continue
         columns = [np.concatenate(x) for x in zip(*held)]
         last = int(np.searchsorted(columns[0], columns[0][-1]))  # the last shard may go on in the next batch
-        yield [x[:last] for x in columns]
+        if last:
+            yield [x[:last] for x in columns]
         held = [[x[last:] for x in columns]]
-    if held:
+        enough = max(HASHES_AT_ONCE, 2 * len(held[0][0]))  # a large shard is copied a few times only
+    if any(len(x[0]) for x in held):
         yield [np.concatenate(x) for x in zip(*held)]
 
 
