@@ -1,9 +1,9 @@
 """Secrets in texts, with credentials that are spread over several parts.
 
 Patterns for assignments, access keys and hexadecimal strings give the certain
-findings.  Weaker candidates - user names, opaque strings, endpoints - are reported
-only where the parts that complete a credential lie close by.  Everything runs as
-DataFrame expressions.
+findings.  Weaker candidates are reported only where they complete a credential: a
+user name or an opaque string close to its counterpart, an endpoint close to both.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -84,7 +84,10 @@ def listed(found: Column) -> Column:
 
 
 def link_parts(found: DataFrame, scope: int) -> DataFrame:
-    """Weak parts with both other roles within ``scope`` characters: ``doc_id``, ``text_hash``, ``linked``.
+    """Weak parts of credentials: ``doc_id``, ``text_hash``, ``linked``.
+
+    An identifier and a key within ``scope`` characters make a credential; an endpoint
+    belongs to it if both lie within ``scope`` characters of the endpoint.
 
     An interval join by bins as wide as the scope.  Each role's parts are reduced to
     their first and last start per bin before the join: that decides nearness exactly,
@@ -97,7 +100,8 @@ def link_parts(found: DataFrame, scope: int) -> DataFrame:
         .select("doc_id", "text_hash", "part", role.alias("role"), F.expr(f"part.start div {scope}").alias("bin"))
     )
     reach = (
-        parts.groupBy("doc_id", "text_hash", "role", "bin")
+        parts.where("role != 'where'")
+        .groupBy("doc_id", "text_hash", "role", "bin")
         .agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
         .select("doc_id", "text_hash", F.col("role").alias("other"), "first", "last", F.explode(F.expr("sequence(bin - 1, bin + 1)")).alias("bin"))
     )
@@ -112,9 +116,9 @@ def link_parts(found: DataFrame, scope: int) -> DataFrame:
     )
     complete = (
         weak.join(reach.alias("r"), near)
-        .groupBy("p.doc_id", "p.text_hash", "part")
+        .groupBy("p.doc_id", "p.text_hash", "part", "role")
         .agg(F.min("other").alias("one"), F.max("other").alias("two"))
-        .where("one != two")
+        .where("role != 'where' OR one != two")
     )
     return complete.groupBy("doc_id", "text_hash").agg(F.collect_list("part").alias("linked"))
 
