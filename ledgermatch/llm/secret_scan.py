@@ -38,7 +38,7 @@ WEAK = (
         1,
         3,
     ),
-    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20),
     ("endpoint", r"(?i:https?|jdbc:[a-z]+|s3)://[^\s\x22'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])", 0, 7),
 )
 ROLES = {"identifier": "who", "access": "who", "assign": "key", "hex": "key", "opaque": "key", "endpoint": "where"}
