@@ -134,7 +134,8 @@ class BytePairs:
         spread = materialize(common.select("word").repartition(documents.sparkSession.sparkContext.defaultParallelism))
         ranks, mask = literal_map(self.ranks, "int")
         ids = _let(ranks, lambda r: merged_ids(F.col("word"), r, mask))
-        self.known = dict(spread.select("word", _listed(ids)).collect())
+        found = spread.select("word", _listed(ids).alias("ids")).toArrow()
+        self.known = dict(zip(*(found.column(i).to_pylist() for i in range(2))))
         return self
 
     def encode(self, text: Column) -> Column:

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.byte_pairs import BytePairs, encode_documents, read_ranks
 from ledgermatch.llm.decontamination import find_test_passages
 from ledgermatch.llm.exact_dedup import exact_duplicate_groups
 from ledgermatch.llm.language_id import identify_languages, train_languages
@@ -84,3 +85,19 @@ def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with parts of credentials that lie within 200 characters."""
     return find_secrets(read_table(spark, data_dir, "documents"), scope=200)
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE tokens of every document and what they decode to, as digests.
+
+    The ranks are those of ``byte_bpe_multi_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_text(encoding="ascii").splitlines()
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, BytePairs(read_ranks(lines)).learn(documents))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
