@@ -17,12 +17,14 @@ from ledgermatch.llm.exact_dedup import exact_duplicate_groups
 from ledgermatch.llm.language_id import identify_languages, train_languages
 from ledgermatch.llm.line_dedup import repeated_lines
 from ledgermatch.llm.mixing import mix_sources
+from ledgermatch.llm.periodic_runs import periodic_runs
 from ledgermatch.llm.secret_scan import find_secrets
 from ledgermatch.llm.sharding import assign_shards
 from ledgermatch.llm.simhash_dedup import near_duplicate_groups
 from ledgermatch.llm.texts import id_bucket, read_table
 from ledgermatch.llm.token_counts import count_tokens
 from ledgermatch.llm.toxicity import score_toxicity, train_toxicity
+from ledgermatch.llm.whitening import whitened_embeddings
 
 SHARDS = 40
 CONTEXT_TOKENS = 1024
@@ -101,3 +103,28 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def principal_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, in steps of 1/256."""
+    return whitened_embeddings(read_table(spark, data_dir, "embeddings"), components=4, scale=256)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the text left."""
+    found = periodic_runs(documents, least_words=6, exponent=4)
+    # greatest length, then smallest start and period
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("at"), (-r["period"]).alias("by")))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = found.withColumn("longest", F.array_max(ranked)).withColumn("listed", F.concat(F.array_join(listed, "\n"), F.lit("\n")))
+    length, period = F.col("longest.length"), -F.col("longest.by")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.at")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * longest.length div -longest.by").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.col("listed")).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
