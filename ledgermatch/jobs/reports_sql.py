@@ -265,12 +265,12 @@ SELECT 'bank_lines', row_id, count(*),
 FROM bank_lines GROUP BY row_id HAVING count(*) >= 2
 """
 
-_OPEN_NORMALISED = NORMALISED_VIEWS.replace("FROM payments)", f"FROM ({OPEN_PAYMENTS}))").replace(
+OPEN_VIEWS = NORMALISED_VIEWS.replace("FROM payments)", f"FROM ({OPEN_PAYMENTS}))").replace(
     "FROM bank_lines)", f"FROM ({OPEN_BANK_LINES}))"
 )
 
 OPEN_PAIR_PREVIEW = f"""
-WITH {_OPEN_NORMALISED},
+WITH {OPEN_VIEWS},
 s1 AS (SELECT provider, currency, amount, min(row_id) AS id FROM s
        WHERE provider IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL
        GROUP BY ALL HAVING count(*) = 1),

@@ -30,6 +30,7 @@ from ledgermatch.operators.prepare import (
     normalized_side,
     unique_rows,
 )
+from ledgermatch.operators.slices import slice_hot_keys
 from ledgermatch.rules import (
     MANY_TO_MANY,
     MANY_TO_ONE,
@@ -90,7 +91,6 @@ def prepare_side(rule: Rule, df: DataFrame, side: str, id_col: str = "row_id") -
     return SidePlan(side, layout, rows, keys, many, cand)
 
 
-SLICE_ROWS = 1024  # source rows of one key that meet its target rows in one task
 LIKE_KINDS = ("contains", "begins", "ends")
 
 
@@ -99,21 +99,9 @@ def _is_like(term: Term) -> bool:
 
 
 def _spread(s: DataFrame, t: DataFrame, eq_pairs: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a slice number to join on, so that a hot key's pairs are tested in many tasks.
-
-    A key has one slice per ``SLICE_ROWS`` source rows.  A source row is in one slice
-    by its id and a target row is repeated in each, so every pair still meets once.
-    """
+    """Split hot keys of both sides; the slice numbers are dropped after the join like bucket keys."""
     s_keys, t_keys = [a for a, _ in eq_pairs], [b for _, b in eq_pairs]
-    slices = s.groupBy(*s_keys).agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("_slices"))
-    slices = slices.hint("rebalance")  # a plain exchange, so that adaptive execution can split a hot key's rows
-    for_target = slices.select(*[F.col(a).alias(b) for a, b in eq_pairs], "_slices")
-    own = F.pmod(F.xxhash64("s_id"), F.col("_slices")).cast("int")
-    each = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return (
-        s.join(slices, s_keys).withColumn("s_bk_slice", own).drop("_slices"),
-        t.join(for_target, t_keys).withColumn("t_bk_slice", each).drop("_slices"),
-    )
+    return slice_hot_keys(s, t, s_keys, t_keys, "s_id", ("s_bk_slice", "t_bk_slice"))
 
 
 def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: list[tuple[str, str]]) -> DataFrame:

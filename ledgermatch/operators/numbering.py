@@ -10,7 +10,7 @@ the number of partitions, never the data - and turned into running offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in its low 33 bits
@@ -83,3 +83,15 @@ def index_rows(materialized: DataFrame, start: int = 0, out: str = "id") -> tupl
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
     numbered = tagged.withColumn(out, (offset + F.col("_pos") + F.lit(1)).cast("bigint"))
     return numbered.drop("_part", "_pos"), total
+
+
+def running_count(df: DataFrame, order: list[str], counted: str, out: str) -> DataFrame:
+    """How many rows up to and including each one have ``counted`` true, over the whole frame in ``order`` (total)."""
+    ranged = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)).withColumn("_part", F.spark_partition_id())
+    number = F.count_if(counted)
+    before, running = {}, 0
+    for part, n in sorted(map(tuple, ranged.groupBy("_part").agg(number).collect())):
+        before[part], running = running, running + n
+    offset = F.element_at(F.array(*[F.lit(before.get(i, 0)) for i in range(max(before, default=0) + 1)]), F.col("_part") + 1)
+    within = number.over(Window.partitionBy("_part").orderBy(*order))  # parts are equally large, whatever the keys
+    return ranged.withColumn(out, (offset + within).cast("bigint")).drop("_part")
