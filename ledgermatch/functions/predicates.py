@@ -11,6 +11,7 @@ stay residual filters on the keyed join.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from decimal import Decimal
@@ -22,6 +23,7 @@ from ledgermatch.rules import SOURCE, Compare, RuleError, operator_key
 
 
 LAST_BUCKET = 4e18
+MOST_BUCKETS = 32  # about so many buckets hold a band around zero with one absolute and one percent bound
 
 
 def apply_formula(formula: str | None, operand: str) -> Column:
@@ -150,27 +152,26 @@ class Term:
             margin = 1
         else:
             step = max(float(abs(hi - lo)) / 100.0, 0.001)
+            if lo_pct != hi_pct:
+                # the band is as wide as its absolute bound around small amounts, and grows with large ones
+                percent, absolute = (lo, hi) if lo_pct else (hi, lo)
+                step = max(float(abs(percent)) / 100.0, math.log1p(float(abs(absolute))) / MOST_BUCKETS, 0.001)
 
             def bucket(x: Column) -> Column:
                 v = x.cast("double")
                 return (F.signum(v) * F.floor(F.log1p(F.abs(v)) / F.lit(step))).cast("bigint")
 
             a = anchor.cast("double")
-            first = bucket(a * F.lit((100.0 + float(lo)) / 100.0))
-            last = bucket(a * F.lit((100.0 + float(hi)) / 100.0))
+
+            def edge(value: Decimal, pct: bool) -> Column:
+                return a * F.lit((100.0 + float(value)) / 100.0) if pct else a + F.lit(float(value))
+
+            first, last = bucket(edge(lo, lo_pct)), bucket(edge(hi, hi_pct))
             margin = 1
         low = F.least(first, last) - F.lit(margin)
         high = F.greatest(first, last) + F.lit(margin)
         return bucket(free), F.explode(F.sequence(low, high))
 
-    def bandable(self) -> bool:
-        tol = self.compare.tolerance
-        if tol is None:
-            return False
-        _, lo_pct = tol.bound("lower")
-        _, hi_pct = tol.bound("upper")
-        return lo_pct == hi_pct or tol.kind == "DAYS"
-
 
 def compile_term(index: int, cmp: Compare, s_name: str, t_name: str) -> Term:
     """Compile comparison ``index`` with operands in columns ``s_name`` and ``t_name``."""
@@ -180,10 +181,7 @@ def compile_term(index: int, cmp: Compare, s_name: str, t_name: str) -> Term:
             pred = band_bounds(s, t, cmp)
         else:
             pred = band_bounds(t, s, cmp)
-        term = Term(index, "band", pred, cmp, s_name, t_name)
-        if not term.bandable():
-            term.kind = "residual"
-        return term
+        return Term(index, "band", pred, cmp, s_name, t_name)
     if operator_key(cmp.op) == "eq":
         return Term(index, "eq", s == t, cmp, s_name, t_name)
     return Term(index, "residual", compare_operator(s, t, cmp.op), cmp, s_name, t_name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch.jobs.common import AS_OF
 from ledgermatch.jobs.runs import load_catalog
 from ledgermatch.plans import catalog as c
+from ledgermatch.plans import refusals
 
 
 def catalog_effective_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,8 @@ def validate_rule_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rule_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group 7001's conditions in run order with resolved columns, types and operators."""
     return c.load_rule_group(load_catalog(spark, data_dir), 7001, AS_OF)
+
+
+def refused_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason that stops a rule group from running on the as-of day."""
+    return refusals.refused_groups(load_catalog(spark, data_dir), AS_OF)

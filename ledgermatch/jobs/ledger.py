@@ -12,7 +12,7 @@ from ledgermatch.operators import ledger as lg
 from ledgermatch.operators.matching import match_pairs
 from ledgermatch.operators.numbering import number_rows
 from ledgermatch.plans import payment_rules as pr
-from ledgermatch.sources.ledger_store import rollback_job, rollback_user, snapshot
+from ledgermatch.sources.ledger_store import repaired, rollback_job, rollback_user, snapshot
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,11 @@ def ledger_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(spark, kept).read()
 
 
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop legs stored twice, then matches without one of their sides, written as a new ledger snapshot."""
+    return snapshot(spark, repaired(_ledger(spark, data_dir))).read()
+
+
 # Audits -------------------------------------------------------------------------------
 
 

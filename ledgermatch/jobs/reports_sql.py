@@ -5,6 +5,7 @@ catalog tables).  The as-of day is 2026-12-31.
 """
 
 from ledgermatch.jobs.matching_sql import NORMALISED_VIEWS
+from ledgermatch.rules import KNOWN_TYPES, OPERATOR_WORDS
 
 # A reference read as a 64-bit integer; anything else is NULL.
 _REF = "TRY_CAST(NULLIF(regexp_extract(recon_reference, '^\\s*([+-]?\\d+)\\s*$', 1), '') AS BIGINT)"
@@ -360,3 +361,76 @@ LEDGER_WITHOUT_TRIAL_USER = (
 LEDGER_WITHOUT_JOB = (
     "SELECT * FROM match_ledger WHERE NOT coalesce(recon_job_reference = 'job-20260930-03', false)"
 )
+
+_LEG = "original_row_id, original_view_id, target_row_id, target_view_id, recon_reference"
+
+REPAIRED_LEDGER = f"""
+WITH f AS (SELECT * FROM match_ledger QUALIFY row_number() OVER (PARTITION BY {_LEG} ORDER BY id) = 1)
+SELECT * FROM f QUALIFY count(original_row_id) OVER (PARTITION BY recon_reference) > 0
+                    AND count(target_row_id) OVER (PARTITION BY recon_reference) > 0
+"""
+
+# Every condition with its kind and with the columns that its ids name.
+_CONDITIONS = f"""
+cols AS (SELECT column_id, column_name, data_type FROM ({TEMPLATE_COLUMNS})
+         UNION ALL SELECT column_id, column_name, data_type FROM ({DERIVED_COLUMNS})),
+c AS (SELECT r.*, {_KIND} = 'compare' AS compares, s.column_name AS s_name, s.data_type AS s_type,
+             t.column_name AS t_name, t.data_type AS t_type
+      FROM rule_conditions r LEFT JOIN cols s ON s.column_id = r.s_column_id LEFT JOIN cols t ON t.column_id = r.t_column_id)
+"""
+
+_WORDS = ", ".join(f"'{w}'" for w in sorted(OPERATOR_WORDS))
+_TYPES = ", ".join(f"'{t}'" for t in KNOWN_TYPES)
+
+_MEMBER_PROBLEMS = f"""
+m AS (SELECT o.rule_group_id, o.rule_id, upper(trim(r.rule_type)) AS kind, r.source_data_view_id AS s, r.target_data_view_id AS t
+      FROM ({ORDERED_GROUP_RULES}) o JOIN match_rules r ON r.id = o.rule_id),
+live AS (SELECT id FROM data_views WHERE {_EFFECTIVE}),
+measured AS (SELECT *, rule_id IN (SELECT rule_id FROM c WHERE s_many) AS s_many,
+                    rule_id IN (SELECT rule_id FROM c WHERE t_many) AS t_many,
+                    kind IN ('MANY_TO_ONE', 'MANY_TO_MANY') AS s_side, kind IN ('ONE_TO_MANY', 'MANY_TO_MANY') AS t_side,
+                    kind IN ('ONE_TO_ONE', 'ONE_TO_MANY', 'MANY_TO_ONE', 'MANY_TO_MANY') AS known FROM m),
+problems AS (
+  SELECT rule_group_id, rule_id, 'unknown_type' AS problem FROM m WHERE rule_id IN
+    (SELECT rule_id FROM c WHERE s_column_id IS NOT NULL AND coalesce(s_type, 'VARCHAR') NOT IN ({_TYPES})
+     OR t_column_id IS NOT NULL AND coalesce(t_type, 'VARCHAR') NOT IN ({_TYPES}))
+  UNION ALL SELECT rule_group_id, rule_id, 'unknown_operator' FROM m WHERE rule_id IN
+    (SELECT rule_id FROM c WHERE compares AND trim(operator) <> '' AND upper(trim(operator)) NOT IN ({_WORDS}))
+  UNION ALL SELECT rule_group_id, rule_id, 'no_key' FROM m WHERE rule_id NOT IN (SELECT rule_id FROM c WHERE compares)
+  UNION ALL SELECT rule_group_id, rule_id, 'missing_measure' FROM measured WHERE s_side AND NOT s_many OR t_side AND NOT t_many
+  UNION ALL SELECT rule_group_id, rule_id, 'measure_on_one_side' FROM measured
+            WHERE known AND (NOT s_side AND s_many OR NOT t_side AND t_many)
+  UNION ALL SELECT rule_group_id, rule_id, 'inactive_view' FROM m WHERE s NOT IN (FROM live) OR t NOT IN (FROM live)
+  UNION ALL SELECT rule_group_id, rule_id, 'bad_rule_type' FROM measured WHERE NOT known)
+"""
+
+RULE_PROBLEMS = f"WITH {_CONDITIONS}, {_MEMBER_PROBLEMS} SELECT * FROM problems"
+
+GROUP_REFUSALS = f"""
+WITH {_CONDITIONS}, {_MEMBER_PROBLEMS},
+g AS (SELECT id FROM rule_groups UNION SELECT rule_group_id FROM group_members),
+usable AS (SELECT rule_group_id AS id, tenant_id FROM ({GROUP_TENANTS}) WHERE usable)
+SELECT id AS rule_group_id, CAST(NULL AS BIGINT) AS rule_id, 'no_tenant' AS reason FROM g WHERE id NOT IN (SELECT id FROM usable)
+UNION SELECT id, NULL, 'tenant_not_entitled' FROM usable WHERE tenant_id NOT IN ({ENTITLED_TENANTS})
+UNION SELECT id, NULL, 'invalid_group' FROM g WHERE id NOT IN (SELECT id FROM ({GROUP_VALIDITY}) WHERE valid)
+UNION SELECT rule_group_id, rule_id, problem FROM problems
+UNION SELECT rule_group_id, rule_id, 'several_measures' FROM m WHERE rule_id IN
+  (SELECT rule_id FROM c GROUP BY rule_id HAVING count(DISTINCT s_column_id) FILTER (s_many) > 1
+                                              OR count(DISTINCT t_column_id) FILTER (t_many) > 1)
+UNION SELECT rule_group_id, rule_id, 'unresolved_column' FROM m WHERE rule_id IN
+  (SELECT rule_id FROM c WHERE (compares OR s_operator IS NOT NULL) AND s_name IS NULL
+                            OR (compares OR t_operator IS NOT NULL) AND t_name IS NULL)
+UNION SELECT rule_group_id, rule_id, 'null_filter_value' FROM m WHERE rule_id IN
+  (SELECT rule_id FROM c WHERE NOT compares AND (s_operator IS NOT NULL AND s_value IS NULL OR t_operator IS NOT NULL AND t_value IS NULL))
+"""
+
+# Group 7001's conditions in run order.
+GROUP_CONDITIONS = f"""
+WITH {_CONDITIONS}
+SELECT o.position AS rule_position, o.rule_id, upper(trim(r.rule_type)) AS rule_type, k.position, k.condition_id, k.kind, k.operator,
+       c.s_name AS s_column, c.s_type, c.t_name AS t_column, c.t_type
+FROM ({ORDERED_GROUP_RULES}) o JOIN match_rules r ON r.id = o.rule_id JOIN ({RULE_CONDITIONS}) k ON k.rule_id = o.rule_id
+JOIN c ON c.id = k.condition_id WHERE o.rule_group_id = 7001
+"""
+
+STORED_LEDGER = "SELECT * FROM match_ledger"

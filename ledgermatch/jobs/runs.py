@@ -7,7 +7,9 @@ store's base.
 
 from __future__ import annotations
 
+import datetime as _dt
 import warnings
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,11 @@ from ledgermatch.plans.group_run import (
 )
 from ledgermatch.plans.waterfall import OpenRows, run_rules, run_to_fixpoint
 from ledgermatch.rules import RunContext
-from ledgermatch.sources.ledger_store import open_store
+from ledgermatch.sources.ledger_store import open_store, rollback_user, snapshot
 
 LEG_COLUMNS = ["original_row_id", "target_row_id", "recon_reference", "reconciliation_rule_id"]
+YEAR_END = _dt.datetime(2027, 1, 1, tzinfo=_dt.timezone.utc)
+LATE_JOB = "job-test-0002"  # the second run of the year-end close
 LEG_SCHEMA = "original_row_id bigint, target_row_id bigint, recon_reference bigint, reconciliation_rule_id bigint"
 
 
@@ -78,6 +82,25 @@ def incremental_run(
     )
 
 
+def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs of the seven rules on one lasting ledger: what had arrived by the year's end, then the late rows.
+
+    The ledger starts without the trial user's rows ('trial-%'), so those are open again.
+    The new legs carry the job that wrote them.
+    """
+    store = snapshot(spark, rollback_user(read_table(spark, data_dir, "match_ledger"), "trial-%"))
+    views = payment_views(spark, data_dir)
+    arrived = F.col("loaded_at") < F.timestamp_micros(F.lit(int(YEAR_END.timestamp()) * 1_000_000))
+    legs = []
+    for job, seen in ((GROUP_RUN.job_reference, {k: v.where(arrived) for k, v in views.items()}), (LATE_JOB, views)):
+        ctx = replace(GROUP_RUN, job_reference=job)
+        run = run_rules_into_store(spark, list(pr.WATERFALL), seen, store, ctx, record_stages=False)
+        legs.append(run.written())
+    return legs[0].unionByName(legs[1]).select(
+        "original_row_id", "target_row_id", F.col("recon_reference").cast("bigint"), "reconciliation_rule_id", "recon_job_reference"
+    )
+
+
 def apply_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 809 (currency and narrative filters, memo contains narrative) on rows the ledger leaves open."""
     views = payment_views(spark, data_dir)

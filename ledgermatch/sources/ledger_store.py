@@ -8,7 +8,9 @@ record naming it is written afterwards.  So:
 * existing rows are never rewritten or overwritten while being read;
 * a run stopped part-way leaves at most an uncommitted batch, which readers
   ignore, and a restart re-runs exactly the rules without a commit record;
-* rollbacks and resets write a *new* snapshot folder and leave the old one be.
+* rollbacks and resets write a *new* snapshot folder and leave the old one be;
+* compaction writes base and batches together as a snapshot, which readers use from the
+  moment a one-row record names it; batches appended meanwhile stay beside it.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.operators.audit import LEG_CONTENT
 from ledgermatch.operators.ledger import APPROVAL_COLUMNS, CORE_COLUMNS
 from ledgermatch.functions.normalize import reference_number
 from ledgermatch.operators.numbering import index_rows, require_checkpoint_dir
@@ -29,6 +33,8 @@ STORED_COLUMNS = [("id", "bigint")] + [
     (n, "string" if n == "recon_reference" else t) for n, t in CORE_COLUMNS + APPROVAL_COLUMNS
 ]
 STORED_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in STORED_COLUMNS)
+SNAPSHOT_SCHEMA = "number bigint, folder string, batches array<string>"
+FILE_ROWS = 4_000_000  # rows in a file of a compacted ledger
 COMMIT_SCHEMA = "batch string, job_reference string, rule_id bigint, rows bigint"
 
 
@@ -48,7 +54,8 @@ def to_stored(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -71,32 +78,63 @@ class LedgerStore:
     def commits(self) -> str:
         return f"{self.root.rstrip('/')}/commits"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root.rstrip('/')}/snapshots"
+
     def commit_log(self) -> DataFrame:
         """One row per committed batch (small: one row per rule per run)."""
-        if not _exists(self.spark, self.commits):
+        if not path_exists(self.spark, self.commits):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
 
+    def latest_snapshot(self) -> tuple[int, str | None, set[str]]:
+        """Number and folder of the compacted snapshot that readers use, and the batches it holds."""
+        if not path_exists(self.spark, self.snapshots):
+            return 0, None, set()
+        record = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots).orderBy(F.desc("number")).first()
+        return (record["number"], record["folder"], set(record["batches"])) if record else (0, None, set())
+
+    def committed_batches(self) -> set[str]:
+        """Folders of every committed batch that has rows, compacted ones included."""
+        return {r["batch"] for r in self.commit_log().where("batch IS NOT NULL").select("batch").distinct().collect()}
+
     def read(self) -> DataFrame:
-        """Every visible ledger row: the base plus committed batches."""
-        parts: list[DataFrame] = [
-            to_stored(self.spark.read.parquet(p)) for p in self.base
-        ]
-        with_rows = self.commit_log().where("batch IS NOT NULL")
-        committed = [r["batch"] for r in with_rows.select("batch").distinct().collect()]
-        if committed:
-            paths = [f"{self.batches}/{b}" for b in sorted(committed)]
+        """Every visible ledger row: the latest snapshot or the base, and the batches committed since."""
+        _, snapshot_folder, held = self.latest_snapshot()
+        return self._rows(snapshot_folder, self.committed_batches() - held)
+
+    def _rows(self, snapshot_folder: str | None, batches: set[str]) -> DataFrame:
+        if snapshot_folder:
+            parts = [self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/{snapshot_folder}")]
+        else:
+            parts = [to_stored(self.spark.read.parquet(p)) for p in self.base]
+        if batches:
+            paths = [f"{self.batches}/{b}" for b in sorted(batches)]
             parts.append(self.spark.read.schema(STORED_SCHEMA).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
+
+    def compact(self) -> None:
+        """Write all rows as one snapshot with few, large files, then let readers switch to it.
+
+        No row changes, and nothing is removed: until the record is written, and for
+        readers that began before, the old files hold.  A job that stops half-way leaves a
+        folder that no record names.  Rows are ordered by ``id`` between and within files.
+        """
+        number, snapshot_folder, held = self.latest_snapshot()
+        batches = self.committed_batches()
+        rows = self._rows(snapshot_folder, batches - held)
+        files = max(1, -(-rows.count() // FILE_ROWS))
+        folder = f"compacted/{uuid.uuid4().hex}"
+        rows.repartitionByRange(files, "id").sortWithinPartitions("id").write.parquet(f"{self.root}/{folder}")
+        record = self.spark.createDataFrame([(number + 1, folder, sorted(batches))], SNAPSHOT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.snapshots)
 
     def committed_rules(self, job_reference: str) -> set[int]:
         """Rules of a job whose legs are fully written."""
-        log = self.commit_log().where(F.col("job_reference") == job_reference)
+        log = self.commit_log().where((F.col("job_reference") == job_reference) & F.col("rule_id").isNotNull())
         return {int(r["rule_id"]) for r in log.select("rule_id").distinct().collect()}
 
     def maxima(self) -> tuple[int, int]:
@@ -145,12 +183,18 @@ class LedgerStore:
             self._commit(batch, job_reference, rule_id, count)
         return batch, count
 
+    def adopt(self, rows: DataFrame, job_reference: str) -> None:
+        """Append the stored rows of one earlier job as they are, with their own ids."""
+        batch = f"job={job_reference}-adopted-{uuid.uuid4().hex[:12]}"
+        to_stored(rows).write.parquet(f"{self.batches}/{batch}")
+        self._commit(batch, job_reference, None, self.read_batches([batch]).count())
+
     def commit_nothing(self, job_reference: str, rule_id: int) -> None:
         """Record that a rule ran and matched nothing, so that a restart doesn't try it on what later rules left."""
         self._commit(None, job_reference, rule_id, 0)
 
-    def _commit(self, batch: str | None, job_reference: str, rule_id: int, count: int) -> None:
-        record = self.spark.createDataFrame([(batch, job_reference, int(rule_id), int(count))], COMMIT_SCHEMA)
+    def _commit(self, batch: str | None, job_reference: str, rule_id: int | None, count: int) -> None:
+        record = self.spark.createDataFrame([(batch, job_reference, rule_id, int(count))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits)
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
@@ -182,6 +226,22 @@ def rollback_job(ledger: DataFrame, job_reference: str) -> DataFrame:
     return ledger.where(~F.coalesce(F.col("recon_job_reference") == F.lit(job_reference), F.lit(False)))
 
 
+def repaired(ledger: DataFrame) -> DataFrame:
+    """Ledger rows without what failed or retried writes left behind.
+
+    Of legs stored several times the row with the least ``id`` stays.  Then whole matches go
+    that lack a source or a target leg, so the rows they had taken are open again.
+    Repairing the result again changes nothing.
+    """
+    side = lambda name: F.max(F.col(name).isNotNull())
+    first = ledger.groupBy(*LEG_CONTENT).agg(F.min("id").alias("id"))
+    # a struct, as a missing reference counts as one of its own
+    legs = first.select("id", "original_row_id", "target_row_id", F.struct("recon_reference").alias("match"))
+    whole = legs.groupBy("match").agg(side("original_row_id").alias("source"), side("target_row_id").alias("target"))
+    staying = legs.join(whole.where("source AND target").hint("rebalance"), "match", "left_semi")
+    return ledger.join(staying.select("id"), "id", "left_semi").select(*ledger.columns)
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     """A ledger with the stored layout and no rows."""
     return spark.createDataFrame([], STORED_SCHEMA)
