@@ -104,26 +104,51 @@ def _spread(s: DataFrame, t: DataFrame, eq_pairs: list[tuple[str, str]]) -> tupl
     return slice_hot_keys(s, t, s_keys, t_keys, "s_id", ("s_bk_slice", "t_bk_slice"))
 
 
+SAMPLED_TEXTS = 4_000  # source texts that tell common grams from rare ones
+COMMON_GRAMS = 50_000
+FILTER_BITS = 1 << 21
+
+
+def _common_grams(texts: DataFrame, grams: Column) -> DataFrame:
+    """The most frequent grams of a sample of texts: ``_gram`` and ``_f``, a list of bounded length."""
+    share = min(1.0, SAMPLED_TEXTS / max(texts.count(), 1))
+    counts = texts.sample(share, 0).select(F.explode(grams).alias("_gram")).groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
+    return counts.orderBy(F.desc("_f"), "_gram").limit(COMMON_GRAMS)
+
+
+def _may_hold(values: DataFrame, column: str) -> Column:
+    """A condition that ``column`` meets for every value in ``values`` and for few others: a bit map of fixed size."""
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    word = F.shiftright(place, 6).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)).cast("int"))
+    words = [0] * (FILTER_BITS // 64)
+    for at, bits in values.groupBy(word.alias("at")).agg(F.bit_or(bit)).collect():
+        words[at] = bits
+    table = F.from_json(F.lit(str(words)), "array<bigint>")
+    return F.get(table, word).bitwiseAND(bit) != 0
+
+
 def _gram_join(s: DataFrame, t: DataFrame, cond: Column, like: Term, eq_pairs: list[tuple[str, str]]) -> DataFrame:
     """Join for a branch whose only non-equality key is a LIKE: exact q-gram blocking.
 
-    Each target keeps its rarest literal q-gram (frequencies counted over the
-    source candidates per equality key, a partial aggregation), and meets only
-    the source rows holding that gram under the same equality keys.  Only ids,
-    keys and grams are exploded; texts join the surviving pairs once per side,
-    where the full predicate is tested.  Targets without a
-    literal run of q characters fall back to the plain keyed join.
+    Each target keeps one literal q-gram, the rarest in a sample of source texts, and
+    meets only the source rows holding that gram under the same equality keys.  Any gram
+    finds every match, so the sample decides the speed only.  Of the source's grams only
+    those that some target keeps are shuffled; texts join the surviving pairs once per
+    side, where the full predicate is tested.  Targets without a literal run of q
+    characters fall back to the plain keyed join.
     """
     s_keys = [a for a, _ in eq_pairs]
-    s_grams = s.select("s_id", *s_keys, F.explode(text_grams(F.col(like.source_operand).cast("string"))).alias("_gram"))
-    freq = s_grams.groupBy(*s_keys, "_gram").agg(F.count(F.lit(1)).alias("_f"))
+    grams = text_grams(F.col(like.source_operand).cast("string"))
+    common = _common_grams(s, grams)
     t_grams = t.select(
         "t_id",
         *[F.col(b).alias(a) for a, b in eq_pairs],
         F.explode(literal_grams(F.col(like.target_operand).cast("string"))).alias("_gram"),
     )
-    rarest = F.min_by("_gram", F.coalesce(F.col("_f"), F.lit(0))).alias("_gram")
-    chosen = materialize(t_grams.join(freq, [*s_keys, "_gram"], "left").groupBy("t_id", *s_keys).agg(rarest))
+    rarest = F.min(F.struct(F.coalesce(F.col("_f"), F.lit(0)).alias("_f"), "_gram"))["_gram"].alias("_gram")
+    chosen = materialize(t_grams.join(F.broadcast(common), "_gram", "left").groupBy("t_id", *s_keys).agg(rarest))
+    s_grams = s.select("s_id", *s_keys, F.explode(grams).alias("_gram")).where(_may_hold(chosen, "_gram"))
     pairs = s_grams.join(chosen, [*s_keys, "_gram"]).select("s_id", "t_id")
     blocked = pairs.join(s, "s_id").join(t, "t_id").where(cond)
     rest = t.join(chosen.select("t_id"), "t_id", "left_anti")
