@@ -19,6 +19,8 @@ from ledgermatch.llm.jacobi_davidson import largest_eigenpairs
 from ledgermatch.operators.numbering import materialize
 
 WIDTHS = (np.int16, np.int32, np.int64)
+PART_BYTES = 1 << 27
+DIRECT_PARTS = 64  # so many partitions send their sums to the driver without adding them up in tasks
 LEAST_SHARE = 1e-12  # of the largest eigenvalue; directions with less are rounding noise and can't be scaled
 
 
@@ -39,9 +41,14 @@ class PackedVectors:
 
     blocks: DataFrame
     size: int
+    parts: int
 
     @staticmethod
-    def of(vectors: DataFrame, column: str, size: int) -> PackedVectors:
+    def of(vectors: DataFrame, column: str) -> PackedVectors:
+        """Pack the different vectors into few, large partitions, as every pass has one task for each."""
+        size, n = vectors.agg(F.coalesce(F.max(F.size(column)), F.lit(0)), F.count(column)).first()
+        parts = max(vectors.sparkSession.sparkContext.defaultParallelism, n * size * 8 // PART_BYTES)
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = matrix(batch.column(0), size)
@@ -50,24 +57,35 @@ class PackedVectors:
                 packed = [pa.array([np.dtype(width).itemsize], pa.int32()), pa.array([rows.astype(width).tobytes()])]
                 yield pa.RecordBatch.from_arrays(packed, ["width", "rows"])
 
-        return PackedVectors(materialize(vectors.select(column).distinct().mapInArrow(pack, "width int, rows binary")), size)
+        different = vectors.select(column).distinct().coalesce(parts)
+        return PackedVectors(materialize(different.mapInArrow(pack, "width int, rows binary")), size, parts)
+
+    def total(self, part: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
+        """Sum over all blocks of what ``part`` makes of each, as one flat array of ``kind``.
 
-    def total(self, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-        """Sum over all blocks of what ``part`` makes of each, as one flat array of ``kind`` (long or double)."""
+        Every partition adds up its own blocks.  Beyond a few partitions their sums are
+        added up in tasks again, so Spark's driver gets the square root of their number.
+        """
         size = self.size
 
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                for width, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    rows = np.frombuffer(data.as_buffer(), f"i{width}").reshape(-1, size)
-                    own = part(rows).ravel()
-                    total = own if total is None else total + own
+        def added(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            total = next(arrays, None)
             if total is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["at", "value"])
+                for array in arrays:
+                    total = total + array
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+        def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = ((w, data.as_buffer()) for b in batches for w, data in zip(b.column(0).to_pylist(), b.column(1)))
+            return added(part(np.frombuffer(data, f"i{w}").reshape(-1, size)).ravel().astype(kind) for w, data in blocks)
+
+        def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return added(np.frombuffer(data.as_buffer(), kind) for b in batches for data in b.column(0))
 
-        sums = self.blocks.mapInArrow(add, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-        return sums.sort_by("at").column("value").to_numpy()
+        sums = self.blocks.mapInArrow(from_blocks, "sums binary")
+        if self.parts > DIRECT_PARTS:
+            sums = sums.repartition(int(self.parts**0.5)).mapInArrow(from_sums, "sums binary")
+        return sum(np.frombuffer(row.sums, kind) for row in sums.collect())
 
 
 @dataclass
@@ -87,11 +105,11 @@ def fit_whitening(vectors: DataFrame, column: str, components: int) -> Whitening
 
     There are as many as asked for, or fewer if the vectors don't vary in as many directions.
     """
-    size = vectors.agg(F.max(F.size(column))).first()[0] or 0
+    packed = PackedVectors.of(vectors, column)
+    size = packed.size
     if not size:
         return Whitening(0, np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)), 0.0, 0.0)
-    packed = PackedVectors.of(vectors, column, size)
-    *sums, n = packed.total(lambda x: np.append(x.sum(axis=0, dtype=np.int64), len(x)), "long")
+    *sums, n = packed.total(lambda x: np.append(x.sum(axis=0, dtype=np.int64), len(x)), np.int64)
     mean = np.array(sums) / n
 
     def covariance_times(block: np.ndarray) -> np.ndarray:
@@ -99,7 +117,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int) -> Whitening
             centred = rows - mean
             return centred.T @ (centred @ block)
 
-        return packed.total(part, "double").reshape(block.shape) / n
+        return packed.total(part, np.float64).reshape(block.shape) / n
 
     scales, axes = largest_eigenpairs(covariance_times, size, components)
     kept = scales > LEAST_SHARE * scales[0]
@@ -112,7 +130,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int) -> Whitening
         return np.concatenate([(white.T @ white).ravel(), white.sum(axis=0), [np.square(centred).sum()]])
 
     k = len(scales)
-    found = packed.total(moments, "double") / n
+    found = packed.total(moments, np.float64) / n
     middle = found[k * k : k * k + k]
     error = np.abs(found[: k * k].reshape(k, k) - np.outer(middle, middle) - np.eye(k)).max(initial=0.0)
     return Whitening(int(n), np.array(sums), scales, axes, float(found[-1]), float(error))

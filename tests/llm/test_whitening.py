@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgermatch.llm import whitening
 from ledgermatch.llm.jacobi_davidson import largest_eigenpairs, minres
-from ledgermatch.llm.whitening import whitened_embeddings
 
 SCHEMA = "vec_id long, embedding array<float>, component string, x int"  # the last columns clash with the operator's own
 
@@ -34,13 +34,15 @@ def test_minres_solves_indefinite_systems():
     assert np.allclose(whole @ minres(lambda block: whole @ block, right, 25, 1e-12), right)
 
 
-def test_rows_equal_plain_whitening(spark):
+@pytest.mark.parametrize("direct", [0, 64])
+def test_rows_equal_plain_whitening(spark, monkeypatch, direct):
+    monkeypatch.setattr(whitening, "DIRECT_PARTS", direct)
     vectors = (np.random.default_rng(1).standard_normal((400, 12)) * np.arange(12, 0, -1) + 30).astype(np.float32)
     rows = [(i, v.tolist(), "a", 0) for i, v in enumerate(vectors)]
     rows += [rows[7], (None, rows[8][1], None, None), (1000, rows[9][1], None, None)]  # counted once in the fit
     odd = [None, [None] * 12, [float("nan")] * 12, [float("inf")] + [0.0] * 11]
     frame = spark.createDataFrame(rows + [(2000 + i, v, None, None) for i, v in enumerate(odd)], SCHEMA).repartition(5)
-    found = whitened_embeddings(frame).collect()
+    found = whitening.whitened_embeddings(frame).collect()
     assert len(found) == 4 * len(rows)
     x = np.floor(vectors.astype(float) * 256)
     n, sums = len(x), x.sum(axis=0)
@@ -58,7 +60,7 @@ def test_rows_equal_plain_whitening(spark):
 def test_vectors_with_little_or_no_variance(spark):
     one = [(1, [1.0, 2.0], "", 0), (2, [1.0, 2.0], "", 0)]
     for rows in ([], one, [(1, [], "", 0)], [(1, None, "", 0)]):
-        assert whitened_embeddings(spark.createDataFrame(rows, SCHEMA)).collect() == []
-    short = whitened_embeddings(spark.createDataFrame([*one, (3, [5.0], "", 0)], SCHEMA)).collect()
+        assert whitening.whitened_embeddings(spark.createDataFrame(rows, SCHEMA)).collect() == []
+    short = whitening.whitened_embeddings(spark.createDataFrame([*one, (3, [5.0], "", 0)], SCHEMA)).collect()
     assert len(short) == 3 and {r.component for r in short} == {1}
     assert np.allclose([abs(r.whitened) for r in short], 1)  # two different vectors, one on each side of the mean
