@@ -11,11 +11,12 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.texts import let
 from ledgermatch.operators.numbering import materialize
 
 # White space, and the letters and digits that Unicode got between versions 13 and 16: Java 17 doesn't know these.
@@ -54,11 +55,6 @@ def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def literal_map(entries: Mapping[str, object], kind: str) -> tuple[Column, int]:
     """A literal map of any size that is found in quickly: short maps by checksum, and their number less one."""
     mask = (1 << (len(entries) // 4).bit_length()) - 1  # about four entries a part
@@ -97,22 +93,22 @@ def merged_ids(word: Column, ranks: Column, mask: int) -> Column:
                 F.concat(F.slice(old, 1, at - 2), F.transform(beside, rank), F.slice(old, at + 2, F.size(pieces))).alias("ranks"),
             )
 
-        return _let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), joined)
+        return let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), joined)
 
     def step(state: Column, _: Column) -> Column:
         lowest = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-        return _let(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge(state, at)))
+        return let(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge(state, at)))
 
     def fold(digits: Column) -> Column:
         n = (F.length(digits) / 2).cast("int")
         each = F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(digits, i * 2 - 1, F.lit(2)))
         pairs = lambda p: F.transform(F.sequence(F.lit(1), n + 1), lambda i: rank(F.concat(F.get(p, i - 1), F.get(p, i))))
-        start = _let(F.concat(F.array(F.lit(EDGE)), each, F.array(F.lit(EDGE))), lambda p: F.struct(p.alias("pieces"), pairs(p).alias("ranks")))
+        start = let(F.concat(F.array(F.lit(EDGE)), each, F.array(F.lit(EDGE))), lambda p: F.struct(p.alias("pieces"), pairs(p).alias("ranks")))
         whole = lambda state: F.transform(F.slice(state["pieces"], 2, F.size(state["pieces"]) - 2), rank)
         return F.aggregate(F.sequence(F.lit(1), n), start, step, whole)
 
-    one = lambda digits: _let(rank(digits), lambda found: F.when(found.isNotNull(), F.array(found)).otherwise(fold(digits)))
-    return _let(F.hex(word), one)
+    one = lambda digits: let(rank(digits), lambda found: F.when(found.isNotNull(), F.array(found)).otherwise(fold(digits)))
+    return let(F.hex(word), one)
 
 
 class BytePairs:
@@ -133,7 +129,7 @@ class BytePairs:
         # a bounded number of short words; after the sort they lie in one partition
         spread = materialize(common.select("word").repartition(documents.sparkSession.sparkContext.defaultParallelism))
         ranks, mask = literal_map(self.ranks, "int")
-        ids = _let(ranks, lambda r: merged_ids(F.col("word"), r, mask))
+        ids = let(ranks, lambda r: merged_ids(F.col("word"), r, mask))
         found = spread.select("word", _listed(ids).alias("ids")).toArrow()
         self.known = dict(zip(*(found.column(i).to_pylist() for i in range(2))))
         return self
@@ -149,7 +145,7 @@ class BytePairs:
             listed = lambda w: F.coalesce(_find(t["known"], known_mask, w), _listed(merged_ids(w, t["ranks"], mask)))
             return F.array_join(F.transform(words, listed), ",")
 
-        return F.when(F.length(text) > 0, F.split(_let(tables, ids), ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))
+        return F.when(F.length(text) > 0, F.split(let(tables, ids), ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))
 
     def decode(self, ids: Column) -> Column:
         """Bytes of a list of token ids, put together from each token's own."""
@@ -157,7 +153,7 @@ class BytePairs:
         for digits, rank in self.ranks.items():
             pieces[rank] = digits
         table = F.split(F.lit(",".join(pieces)), ",")
-        return F.unhex(_let(table, lambda t: F.array_join(F.transform(ids, lambda i: F.get(t, i)), "")))
+        return F.unhex(let(table, lambda t: F.array_join(F.transform(ids, lambda i: F.get(t, i)), "")))
 
 
 def encode_documents(documents: DataFrame, coder: BytePairs) -> DataFrame:

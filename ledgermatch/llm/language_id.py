@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.ngrams import LETTER, fit_logistic, folded, hashed_ngrams
-from ledgermatch.llm.training import class_sample, collect_texts
+from ledgermatch.llm.ngrams import fit_logistic, folded, hashed_ngrams
+from ledgermatch.llm.training import class_sample, collect_features
 
 NGRAM = 3
 BITS = 13
@@ -56,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether another language is nearly as close."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         found, values = features(text)
         bits = values @ self.weights[found] + self.weights[-1]
@@ -66,11 +66,10 @@ class LanguageModel:
         return self.languages[best], float(1 / share.sum()), second > NEARLY
 
 
-def fit(texts: list[str], labels: list[str]) -> LanguageModel:
-    """One logistic regression per codeword bit, trusted by its accuracy on the training texts."""
+def fit(grams: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> LanguageModel:
+    """One logistic regression per codeword bit on the texts' features, trusted by its accuracy on them."""
     languages = sorted(set(labels))
     codes = codewords(len(languages))
-    grams = [features(t) for t in texts]
     rows = np.repeat(np.arange(len(grams)), [len(g) for g, _ in grams])
     columns = np.concatenate([g for g, _ in grams] or [np.empty(0, np.int64)])
     values = np.concatenate([v for _, v in grams] or [np.empty(0)])
@@ -78,7 +77,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     weights, trust = np.zeros(((1 << BITS) + 1, codes.shape[1])), np.ones(codes.shape[1])
     for bit in range(codes.shape[1]):
         w = fit_logistic(rows, columns, values, (own[:, bit] + 1) / 2, 1 << BITS, penalty=1e-4, steps=60)
-        score = np.bincount(rows, values * w[columns], len(texts)) + w[-1]
+        score = np.bincount(rows, values * w[columns], len(grams)) + w[-1]
         weights[:, bit], trust[bit] = w, max(2 * np.mean(score * own[:, bit] > 0) - 1, 0.01)
     return LanguageModel(languages, codes, weights, trust)
 
@@ -86,13 +85,14 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 def train_languages(documents: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fit on about ``per_language`` texts of each language in ``lang``; rows without one are ignored."""
     chosen, _ = class_sample(documents, "lang", per_language)
-    return fit(*collect_texts(documents.where(chosen), "lang"))
+    return fit(*collect_features(documents.where(chosen), "lang", features))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every text: ``doc_id``, ``lang_pred``, ``score``, ``ambiguous``.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0.  Long texts are read
+    whole; of equally close languages the first by name is taken.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

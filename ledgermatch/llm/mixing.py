@@ -154,7 +154,7 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2),
     """
     taken = mix_sources(documents.select("doc_id", "source", "text"), weights, share, most)
     copies = taken.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    times = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
     columns = [F.col(f"d.`{c}`") for c in documents.columns]
     joined = documents.alias("d").join(copies.alias("mix"), "doc_id")
     return joined.select(*columns, times.alias("_copy")).drop("_copy")

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
-LETTER = re.compile(r"[^\W\d_]")
 # Everything but letters separates words; bytes from 0x80 on belong to letters of other scripts.
 WORDS_ONLY = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)

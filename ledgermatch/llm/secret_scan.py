@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.texts import let
 from ledgermatch.operators.numbering import materialize
 
 # Certain findings: kind, pattern, the group whose length counts, and its least length.
@@ -42,6 +43,8 @@ WEAK = (
     ("endpoint", r"(?i:https?|jdbc:[a-z]+|s3)://[^\s\x22'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])", 0, 7),
 )
 ROLES = {"identifier": "who", "access": "who", "assign": "key", "hex": "key", "opaque": "key", "endpoint": "where"}
+STEPS = 1000
+STRETCH = 1 << 14
 ORDER = [k for k, *_ in (*CERTAIN, *WEAK)]
 
 
@@ -49,7 +52,8 @@ def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Colu
     """Leftmost non-overlapping matches as ``(start, rank, end)`` in code points; short ones are dropped afterwards.
 
     The pieces between matches and the matches themselves alternate, so running
-    lengths give every position.
+    lengths give every position.  They are added up in blocks of ``STEPS`` matches, as a
+    list is copied for each span that it gets.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
@@ -68,7 +72,34 @@ def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Colu
         return F.struct(end.alias("at"), grown.cast(span).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    return F.aggregate(steps, start, step, lambda state: state["spans"])
+
+    def in_blocks(s: Column) -> Column:
+        block = lambda b: F.aggregate(F.slice(s, b * STEPS + 1, F.lit(STEPS)), start, step)
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(s) - 1) / STEPS).cast("int")), block)
+
+    def shifted(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.array_append(ends, F.element_at(ends, -1) + b["at"]))
+        move = lambda s, by: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"))
+        return let(ends, lambda e: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda s: move(s, F.get(e, i))))))
+
+    return let(let(steps, in_blocks), shifted)
+
+
+def uncovered(weak: Column, certain: Column, length: Column) -> Column:
+    """The weak spans that overlap no certain one, compared within stretches of ``STRETCH`` characters."""
+
+    def in_stretch(n: Column) -> Column:
+        own = F.filter(weak, lambda s: F.floor(s["start"] / STRETCH) == n)
+
+        def alone(own: Column) -> Column:
+            last = F.array_max(F.transform(own, lambda s: s["end"]))
+            near = F.filter(certain, lambda c: (c["end"] > n * STRETCH) & (c["start"] < last))
+            return let(near, lambda near: F.filter(own, lambda s: ~F.exists(near, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))))
+
+        return let(own, alone)
+
+    stretches = F.sequence(F.lit(0), F.floor(length / STRETCH).cast("int"))
+    return F.when(F.size(weak) > 0, F.flatten(F.transform(stretches, in_stretch))).otherwise(weak)
 
 
 def _where(condition: Column, value: Column) -> Column:
@@ -135,11 +166,10 @@ def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     certain = {k: _where(text.rlike(HINTS[k]), spans(text, k, p, g, n)) for k, p, g, n in CERTAIN}
     read = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"), *[c.alias(k) for k, c in certain.items()])
     weak = F.concat(*[_where(F.col("text").rlike(p), spans(F.col("text"), k, p, g, n)) for k, p, g, n in WEAK])
-    covered = lambda s: F.exists("certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
     found = (
         read.withColumn("certain", F.concat(*certain))
         .withColumn("weak", weak)
-        .withColumn("weak", F.filter("weak", lambda s: ~covered(s)))
+        .withColumn("weak", uncovered(F.col("weak"), F.col("certain"), F.length("text")))
         .drop("text")
     )
     found = materialize(found)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,11 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.hint("rebalance")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def id_bucket(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of an id's text, modulo ``divisor``: a fixed split that any tool can reproduce; null for a null id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.ngrams import fit_logistic, folded, hashed_ngrams
-from ledgermatch.llm.training import class_sample, collect_texts
+from ledgermatch.llm.training import class_sample, collect_features
+from ledgermatch.operators.numbering import materialize
 
 NGRAM = 5
 BITS = 18
@@ -40,21 +42,36 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(total, -50), 50)))
 
 
-def fit(texts: list[str], toxic: list[int], odds: float) -> ToxicityModel:
-    """Learn from labelled texts; ``odds`` corrects the sample's share of toxic texts to the corpus's."""
-    grams = [features(t) for t in texts]
-    labels = np.array(toxic, float)
-    seen = np.zeros((2, 1 << BITS))
-    for (found, values), label in zip(grams, toxic):
-        seen[int(label), found] += values
-    totals = np.array([[len(labels) - labels.sum()], [labels.sum()]])
-    clean, bad = np.log((seen + 1) / (totals + 2))
-    ratio = np.where((seen.sum(axis=0) >= LEAST_COUNT) & (np.abs(bad - clean) > LEAST_RATIO), bad - clean, 0.0)
-    grams = [(g[ratio[g] != 0], v[ratio[g] != 0]) for g, v in grams]
+def log_count_ratios(sample: DataFrame) -> np.ndarray:
+    """How much more often each hashed n-gram stands in toxic texts than in others; 0 where it tells little.
+
+    Counted in the tasks, so Spark's driver gets two numbers for each hash at most.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 1 << BITS))
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                found, values = features(text.as_py())
+                seen[label, found] += values
+        label, found = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(label * (1 << BITS) + found), pa.array(seen[label, found])], ["at", "seen"])
+
+    texts = sample.where("octet_length(text) > 0").select("text", "toxic")
+    sums = texts.mapInArrow(counted, "at long, seen double").groupBy("at").agg(F.sum("seen").alias("seen")).toArrow()
+    seen, drawn = np.zeros(2 << BITS), dict(texts.groupBy("toxic").count().collect())
+    seen[sums.column("at").to_numpy()] = sums.column("seen").to_numpy()
+    seen = seen.reshape(2, -1)
+    clean, bad = np.log((seen + 1) / (np.array([[drawn.get(0, 0)], [drawn.get(1, 0)]]) + 2))
+    return np.where((seen.sum(axis=0) >= LEAST_COUNT) & (np.abs(bad - clean) > LEAST_RATIO), bad - clean, 0.0)
+
+
+def fit(grams: list[tuple[np.ndarray, np.ndarray]], toxic: list[int], ratio: np.ndarray, odds: float) -> ToxicityModel:
+    """Learn from labelled texts' features; ``odds`` corrects the sample's share of toxic texts to the corpus's."""
     rows = np.repeat(np.arange(len(grams)), [len(g) for g, _ in grams])
     columns = np.concatenate([g for g, _ in grams] or [np.empty(0, np.int64)])
     values = np.concatenate([v for _, v in grams] or [np.empty(0)]) * ratio[columns]
-    fitted = fit_logistic(rows, columns, values, labels, 1 << BITS, penalty=1e-3, steps=100)
+    fitted = fit_logistic(rows, columns, values, np.array(toxic, float), 1 << BITS, penalty=1e-3, steps=100)
     return ToxicityModel((fitted[:-1] * ratio).astype(np.float32), float(fitted[-1]) + odds)
 
 
@@ -68,11 +85,17 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 600
     known = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL")
     chosen, counts = class_sample(known, "toxic", per_class)
     # two classes of a bounded number of ids: small enough to send to every task
-    sample = documents.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id")
-    texts, toxic = collect_texts(sample, "toxic")
+    sample = materialize(documents.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id").select("text", "toxic"))
+    ratio = log_count_ratios(sample)
+
+    def telling(text: str) -> tuple[np.ndarray, np.ndarray]:
+        found, values = features(text)
+        return found[ratio[found] != 0], values[ratio[found] != 0]
+
+    grams, toxic = collect_features(sample, "toxic", telling)
     drawn = [toxic.count(k) + 1 for k in (0, 1)]
     odds = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)) - math.log(drawn[1] / drawn[0])
-    return fit(texts, toxic, odds)
+    return fit(grams, toxic, ratio, odds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

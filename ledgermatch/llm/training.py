@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_TEXT = 20_000  # bytes; longer texts are scored whole but not learned from
+FEATURES = pa.struct([("found", pa.binary()), ("data", pa.binary())])
 DRAWS = 1_000_000
 
 
@@ -22,8 +26,19 @@ def class_sample(rows: DataFrame, label: str, per_class: int) -> tuple[Column, d
     return chosen, counts
 
 
-def collect_texts(sample: DataFrame, label: str) -> tuple[list[str], list]:
-    """Texts and labels of a bounded sample, in an order that doesn't depend on partitions."""
-    rows = sample.where((F.octet_length("text") > 0) & (F.octet_length("text") <= LONGEST_TEXT)).select("text", label)
-    pairs = sorted(map(tuple, rows.collect()))
-    return [t for t, _ in pairs], [y for _, y in pairs]
+def collect_features(sample: DataFrame, label: str, features: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> tuple[list, list]:
+    """What ``features`` makes of each text, and the labels, in an order that doesn't depend on partitions.
+
+    Texts are read whole in the tasks.  Only their features reach Spark's driver: at most
+    one number and value for each hash, however long a text is.
+    """
+
+    def packed(texts: pa.Array) -> pa.Array:
+        found = [features(t.as_py()) for t in texts]
+        columns = ([x.astype(kind).tobytes() for x in side] for side, kind in zip(zip(*found), (np.int32, np.float32)))
+        return pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], ["found", "data"]) if found else pa.array([], FEATURES)
+
+    read = F.arrow_udf(packed, "found binary, data binary")
+    rows = sample.where(F.octet_length("text") > 0).select(read("text").alias("f"), label).select("f.*", label).toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["found"], r["data"], r[label]))
+    return [(np.frombuffer(r["found"], np.int32), np.frombuffer(r["data"], np.float32)) for r in rows], [r[label] for r in rows]
