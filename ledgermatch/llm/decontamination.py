@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.phrase_index import PhraseIndex
-from ledgermatch.llm.texts import utf8
+from ledgermatch.llm.texts import keyed, utf8
 
 BLOCK_BYTES = 32 << 20  # test texts sent to the tasks at once
 # Bytes of words: digits, letters with A-Z lower-cased, and everything beyond ASCII.
@@ -147,6 +147,7 @@ def _merge_blocks(parts: list[DataFrame]) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Documents without any test passage, all columns unchanged; a null ``doc_id`` goes."""
-    found = find_test_passages(documents, benchmark, window).where("contaminated")
-    return documents.where("doc_id IS NOT NULL").join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents without any test passage, all columns unchanged, whether they have a ``doc_id`` or not."""
+    rows = keyed(documents, "text")
+    found = find_test_passages(rows.select("doc_id", "text"), benchmark, window).where("contaminated")
+    return rows.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.texts import keyed
 from ledgermatch.operators.numbering import materialize, number_rows
 
 BUCKET_ROWS = 4096
@@ -149,12 +150,11 @@ def mix_sources(
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mix itself: each document as often as it is taken, all columns unchanged.
 
-    Rows without a ``doc_id`` are left out; rows that repeat one are each taken as
+    Rows that repeat a ``doc_id``, or lack one and have the same text, are each taken as
     often as the id as a whole would allow a single row.
     """
-    taken = mix_sources(documents.select("doc_id", "source", "text"), weights, share, most)
-    copies = taken.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    columns = [F.col(f"d.`{c}`") for c in documents.columns]
-    joined = documents.alias("d").join(copies.alias("mix"), "doc_id")
-    return joined.select(*columns, times.alias("_copy")).drop("_copy")
+    rows = keyed(documents, "source", "text")
+    taken = mix_sources(rows.select("doc_id", "source", "text"), weights, share, most)
+    times = taken.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    joined = rows.select("doc_id", "row").join(times, "doc_id")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.components import connected_components
-from ledgermatch.llm.texts import splittable, utf8
+from ledgermatch.llm.texts import keyed, splittable, utf8
 from ledgermatch.operators.numbering import materialize
 
 HASH_SEED = 42
@@ -189,8 +189,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each near-duplicate group, all columns unchanged.
 
-    Rows that repeat a ``doc_id`` count as one document and stay or go together;
-    rows without a ``doc_id`` go, as nothing could refer to them.
+    Rows that repeat a ``doc_id``, or lack one and have the same text, count as one
+    document and stay or go together.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = keyed(documents, "text")
+    groups = near_duplicate_groups(rows.select("doc_id", "text"), shingle_words, max_distance)
+    return rows.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select("row.*")

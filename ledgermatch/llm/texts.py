@@ -34,6 +34,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def keyed(documents: DataFrame, *columns: str) -> DataFrame:
+    """Whole documents as ``row``, beside ``columns`` and a ``doc_id`` that is never null.
+
+    A document without an id gets one from its text, above all usual ids, so documents
+    without ids are judged like others; those with the same text are one document.
+    """
+    from_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return documents.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id"), from_text).alias("doc_id"), *columns)
+
+
 def id_bucket(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of an id's text, modulo ``divisor``: a fixed split that any tool can reproduce; null for a null id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor

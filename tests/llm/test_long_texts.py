@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import time
 
+from ledgermatch.llm.decontamination import drop_contaminated
 from ledgermatch.llm.language_id import identify_languages, train_languages
 from ledgermatch.llm.mixing import mixed_documents
 from ledgermatch.llm.secret_scan import find_secrets
+from ledgermatch.llm.simhash_dedup import drop_near_duplicates
 from ledgermatch.llm.toxicity import score_toxicity, train_toxicity
 
 ENGLISH = "the river runs through a quiet green valley and the old bridge stands over it".split()
@@ -58,3 +60,16 @@ def test_mixing_takes_a_column_named_like_its_own(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
     mixed = mixed_documents(documents)
     assert mixed.columns == documents.columns and {r.copies for r in mixed.collect()} == {7}
+
+
+def test_filters_judge_documents_without_ids(spark):
+    words = [f"w{i}" for i in range(400)]
+    clean, copied, leaked = text(words, 1, 90), text(words, 2, 90), text(words, 3, 90)
+    rows = [(None, clean, "a", 7), (4, copied, "a", 7), (None, copied, "a", 7), (None, leaked + " " + clean[:40], "a", 7), (None, None, "a", 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, row int").repartition(3)
+    benchmark = spark.createDataFrame([(1, " ".join(leaked.split()[20:40]))], "item_id long, text string")
+    one_each = drop_near_duplicates(documents, 4, 4)
+    assert sorted((str(r.doc_id), r.text) for r in one_each.collect() if r.text in (clean, copied)) == [("4", copied), ("None", clean)]
+    assert {r.text for r in drop_contaminated(documents, benchmark).collect()} == {clean, copied, None}
+    mixed = mixed_documents(documents, weights=(1,), share=2.0)
+    assert mixed.columns == documents.columns and {clean, copied} <= {r.text for r in mixed.collect()}
