@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgermatch.jobs import matching
+from ledgermatch.jobs import matching, open_items, statements
 from ledgermatch.jobs.common import payment_views
 from ledgermatch.operators.matching import match_pairs
 from ledgermatch.plans import payment_rules as pr
@@ -29,6 +29,13 @@ PYTHON = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
         matching.match_and_or,
         matching.match_or_reference_rule,
         matching.match_contains,
+        open_items.match_split_payments,
+        open_items.suggest_manual_matches,
+        open_items.open_item_reasons,
+        open_items.match_by_learned_names,
+        statements.bank_reconciliation_statement,
+        statements.reconcile_invoices,
+        statements.replay_against_ledger,
     ],
     ids=lambda f: f.__name__,
 )
