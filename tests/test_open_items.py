@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 
 from ledgermatch.operators import slices
+from ledgermatch.operators.closest import closest_pairs
 from ledgermatch.operators.names import learn_names, match_with_names
 from ledgermatch.operators.reasons import open_reasons
 from ledgermatch.operators.splits import unambiguous_splits
@@ -120,3 +121,24 @@ def test_names_need_two_pairs_and_ties_go_to_the_first(spark):
     lines = [row(20, 1, "acme lt"), row(21, 1, "acme ltd"), row(22, 2, "acme lt"), row(23, 3, "once"), row(24, 3, None)]
     found = match_with_names(frame(spark, payments), frame(spark, lines), names).collect()
     assert sorted(map(tuple, found)) == [(11, 22, "acme ltd", "acme lt"), (12, 23, "once", "once")]
+
+
+def test_closest_pairs_equal_taking_them_one_by_one(spark):
+    draw = random.Random(8)
+    make = lambda i: row(i, draw.choice([draw.randint(-300, 300), draw.randint(98, 104), "0.5"]), draw.choice("aaab"), draw.randrange(7))
+    payments, lines = [make(i) for i in range(250)], [make(i) for i in range(250)]
+    payments += [payments[0], row(900, None), row(901, 100, None), row(902, 0)]
+    lines += [lines[0], row(900, 0, day=3), row(901, 100, day=None)]
+    pairs = {
+        (abs(b[4] - p[4]), (b[3] - p[3]).days, p[0], b[0], b[4] - p[4])
+        for p in payments for b in lines
+        if None not in p + b and p[1:3] == b[1:3] and 0 <= (b[3] - p[3]).days <= 3 and abs(b[4] - p[4]) * 100 <= 2 * abs(p[4])
+    }
+    paid, booked, expected = set(), set(), []
+    for _, days, s, t, difference in sorted(pairs):
+        if s not in paid and t not in booked:
+            paid.add(s), booked.add(t)
+            expected.append((s, t, difference, days))
+    found = closest_pairs(frame(spark, payments), frame(spark, lines)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 50
+    assert closest_pairs(frame(spark, []), frame(spark, lines)).count() == 0
