@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermatch.functions.predicates import compile_term
 from ledgermatch.jobs import matching, open_items, statements
-from ledgermatch.jobs.common import payment_views
+from ledgermatch.jobs.common import payment_views, read_table
+from ledgermatch.operators.ledger import exclude_matched, taken_ids
 from ledgermatch.operators.matching import match_pairs
 from ledgermatch.plans import payment_rules as pr
+from ledgermatch.plans.waterfall import OpenRows
 
 
 def physical_plan(df) -> str:
@@ -87,3 +91,9 @@ def test_a_hot_key_is_tested_in_many_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert sorted((r.s_id, r.t_id) for r in found) == [(s, t) for s in range(5000) for t in range(20) if s < t * 250]
     assert len({r.part for r in found}) > 1
+
+
+def test_taken_ids_are_not_gathered_on_the_driver(spark, sf0001):
+    views, ledger = payment_views(spark, sf0001), read_table(spark, sf0001, "match_ledger")
+    plan = physical_plan(exclude_matched(views[301], taken_ids(ledger, "source", 301)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
