@@ -97,3 +97,8 @@ def test_taken_ids_are_not_gathered_on_the_driver(spark, sf0001):
     views, ledger = payment_views(spark, sf0001), read_table(spark, sf0001, "match_ledger")
     plan = physical_plan(exclude_matched(views[301], taken_ids(ledger, "source", 301)))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
+def test_split_payments_read_each_table_once_after_preparation(spark, sf0001):
+    plan = physical_plan(open_items.match_split_payments(spark, sf0001))
+    assert plan.count("FileScan parquet") == 2, plan  # payments and the ledger, for the rows of the kept sets
