@@ -18,7 +18,7 @@ from ledgermatch.llm.components import connected_components
 from ledgermatch.llm.decontamination import drop_contaminated, find_test_passages
 from ledgermatch.llm.exact_dedup import exact_duplicate_groups
 from ledgermatch.llm.language_id import identify_languages, train_languages
-from ledgermatch.llm.line_dedup import edit_distance, repeated_lines
+from ledgermatch.llm.line_dedup import edit_distance, repeated_lines, signed_lines, word_counts
 from ledgermatch.llm.mixing import mix_sources, mixed_documents
 from ledgermatch.llm.secret_scan import find_secrets
 from ledgermatch.llm.sharding import assign_shards, hilbert_index, shard_documents
@@ -259,6 +259,11 @@ def test_changed_lines_of_any_length_are_found(spark):
     assert {r.doc_id: r.dropped for r in repeated_lines(frame).collect()} == brute_lines(texts)
 
 
+def test_words_of_whole_lines_are_counted(spark):
+    frame = spark.createDataFrame([(i, "river " * 300 + "salt") for i in range(3)], "doc_id long, text string").repartition(2)
+    assert sorted(word_counts(signed_lines(frame)))[-2:] == [3, 900]
+
+
 def test_short_lines_repeat_exactly(spark):
     texts = [(1, "All rights reserved\n\n---\n本日は晴天なり。"), (2, "all rights reserved.\n\n---\n===\n本日は晴天なり。")]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
