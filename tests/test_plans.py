@@ -102,3 +102,21 @@ def test_taken_ids_are_not_gathered_on_the_driver(spark, sf0001):
 def test_split_payments_read_each_table_once_after_preparation(spark, sf0001):
     plan = physical_plan(open_items.match_split_payments(spark, sf0001))
     assert plan.count("FileScan parquet") == 2, plan  # payments and the ledger, for the rows of the kept sets
+
+
+def test_amount_band_is_looked_up_in_few_buckets(spark):
+    amounts = spark.range(1, 2000).select((F.col("id") / 7).cast("decimal(38,5)").alias("s"), F.lit(None).cast("decimal(38,5)").alias("t"))
+    for low, high in (("-0.44", "0.44"), ("-2%", "2%")):
+        band = pr.Compare(pr.AMOUNT, pr.AMT, tolerance=pr.Tolerance("AMOUNT", pr.TARGET, low, high))
+        _, buckets = compile_term(0, band, "s", "t").bucket_columns()
+        assert amounts.select("s", buckets).groupBy("s").count().agg(F.max("count")).first()[0] <= 3 - (low == "-0.44")
+
+
+def test_later_rules_read_stored_open_rows(spark, sf0001):
+    views, state = payment_views(spark, sf0001), OpenRows()
+    state.add("source", 301, views[301].select("row_id").limit(5))
+    expected = state.open(views[301], "source", 301).select("row_id")
+    state.store_open([pr.EXACT, pr.DATE_3], views)
+    rows = state.open(views[301], "source", 301)
+    assert not any("payments.parquet" in f for f in rows.inputFiles()) and "memo" not in rows.columns
+    assert sorted(rows.select("row_id").collect()) == sorted(expected.collect())
