@@ -18,7 +18,7 @@ from ledgermatch.llm.components import connected_components
 from ledgermatch.llm.decontamination import drop_contaminated, find_test_passages
 from ledgermatch.llm.exact_dedup import exact_duplicate_groups
 from ledgermatch.llm.language_id import identify_languages, train_languages
-from ledgermatch.llm.line_dedup import edit_distance, repeated_lines, signed_lines, word_counts
+from ledgermatch.llm.line_dedup import Lines, edit_distance, repeated_lines, signed_lines, word_counts
 from ledgermatch.llm.mixing import mix_sources, mixed_documents
 from ledgermatch.llm.secret_scan import find_secrets
 from ledgermatch.llm.sharding import assign_shards, hilbert_index, shard_documents
@@ -213,6 +213,22 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance(a, b) == slow_distance(a, b)
 
 
+def test_pairs_of_lines_compared_together_equal_the_full_table():
+    rng, lines = random.Random(5), []
+    for size in [0, 1, 4, 5, 9, 20, 57, 130] * 12:
+        words = rng.choices(range(rng.choice([3, 60_000])), k=size)
+        for _ in range(3):
+            lines.append(list(words))
+            for _ in range(rng.randint(0, size // 8 + 1)):
+                at = rng.randint(0, len(words))
+                words[at : at + rng.randint(0, 1)] = rng.choices(range(60_000), k=rng.randint(0, 1))
+    a, b = np.array([(i, j) for i in range(len(lines)) for j in range(i + 1, min(i + 4, len(lines)))]).T
+    found = Lines([np.array(words, "<u2").tobytes() for words in lines]).alike(a, b, 0.8)
+    longest = [max(len(lines[i]), len(lines[j])) for i, j in zip(a, b)]
+    assert found.tolist() == [slow_distance(lines[i], lines[j]) <= n * 0.2 + 1e-9 for i, j, n in zip(a, b, longest)]
+    assert 50 < found.sum() < len(found) - 50
+
+
 def brute_lines(texts, similarity=0.8):
     """Lines to drop per document, from comparing every line with every other."""
     lines = {}
