@@ -120,3 +120,13 @@ def test_later_rules_read_stored_open_rows(spark, sf0001):
     rows = state.open(views[301], "source", 301)
     assert not any("payments.parquet" in f for f in rows.inputFiles()) and "memo" not in rows.columns
     assert sorted(rows.select("row_id").collect()) == sorted(expected.collect())
+
+
+def test_source_rows_are_not_joined_again_when_every_pattern_has_a_gram(spark):
+    rule = pr.single_compare_rule(817, pr.SAME_PROVIDER, pr.Compare(pr.MEMO, pr.NARRATIVE, op="BEGINS WITH"))
+    payments = spark.createDataFrame([(1, "a", "inv-1 paid"), (2, "a", "x9")], "row_id bigint, payer_name string, memo string")
+    for short, matches, joined_again in (([], [(1, 1)], False), ([(2, "a", "x_")], [(1, 1), (2, 2)], True)):
+        lines = spark.createDataFrame([(1, "a", "inv-1"), *short], "row_id bigint, counterparty string, narrative string")
+        pairs = match_pairs(rule, payments, lines)[0].select("s_id", "t_id")
+        assert ("Union" in physical_plan(pairs)) == joined_again
+        assert sorted(map(tuple, pairs.collect())) == matches
