@@ -9,7 +9,7 @@ from ledgermatch.functions.predicates import compile_term
 from ledgermatch.jobs import matching, open_items, statements
 from ledgermatch.jobs.common import payment_views, read_table
 from ledgermatch.operators.ledger import exclude_matched, taken_ids
-from ledgermatch.operators.matching import match_pairs
+from ledgermatch.operators.matching import match_pairs, match_rule
 from ledgermatch.plans import payment_rules as pr
 from ledgermatch.plans.waterfall import OpenRows
 
@@ -99,6 +99,21 @@ def test_taken_ids_are_not_gathered_on_the_driver(spark, sf0001):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
 
 
+@pytest.mark.parametrize("rule", [pr.EXACT, pr.AMOUNT_044, pr.DATE_3, pr.SPLIT_BOTH], ids=lambda r: r.code)
+def test_candidates_are_not_gathered_on_the_driver(spark, sf0001, rule):
+    views = payment_views(spark, sf0001)
+    plan = physical_plan(match_pairs(rule, views[301], views[302])[0])
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
+def test_group_members_stay_where_they_are(spark, sf0001):
+    """Of the members and the few matched groups, only the groups are sent."""
+    views = payment_views(spark, sf0001)
+    legs = match_rule(pr.SPLIT_SOURCE, views[301], views[302]).legs
+    plan = physical_plan(legs)
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "hashpartitioning" not in plan, plan
+
+
 def test_split_payments_read_each_table_once_after_preparation(spark, sf0001):
     plan = physical_plan(open_items.match_split_payments(spark, sf0001))
     assert plan.count("FileScan parquet") == 2, plan  # payments and the ledger, for the rows of the kept sets
