@@ -60,6 +60,11 @@ def test_compaction_changes_no_row_and_appends_go_on(spark, sf0001, monkeypatch)
     assert store.read().count() == len(before) + 1 and ledger_store.path_exists(spark, store.batches)
 
 
+def test_a_file_of_a_compacted_ledger_is_sorted_in_little_memory():
+    row_bytes = 8 * len(ledger_store.STORED_COLUMNS)  # at least
+    assert row_bytes * ledger_store.FILE_ROWS < 512 * 2**20
+
+
 def test_exactly_the_listed_groups_are_refused(spark, sf0001):
     catalog = runs.load_catalog(spark, sf0001)
     listed = {r.rule_group_id for r in catalog_jobs.refused_groups(spark, sf0001).collect()}
